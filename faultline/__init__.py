@@ -7,3 +7,11 @@ DataFrame plan over all vehicles and days at once.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package used inside Python tasks (pandas UDFs, mapInPandas) travel with the
+# task by value, so executors need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

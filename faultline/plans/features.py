@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultline.constants import DTC_CODES
 from faultline.operators.calendar import calendar_grid
-from faultline.operators.labels import forward_labels, lookback_labels
+from faultline.operators.labels import forward_labels, lookback_labels, lookback_marks
 from faultline.operators.pairing import pair_next
 from faultline.operators.windows import FEATURE_TYPES, lookback_summary, window_features
 from faultline.session import scratch_dir
@@ -29,7 +29,8 @@ def load_fault_events(spark: SparkSession, root: str, out_dir: str | None = None
     write_table(fault_src.clean_faults(raw, patterns), f"{out_dir}/alerts", partition_by=["dtc"])
     quarantine = raw.withColumn("reason", fault_src.reject_reason(raw, patterns)).where(F.col("reason").isNotNull())
     write_table(quarantine, f"{out_dir}/quarantine", partition_by=["reason"])
-    stored = spark.read.parquet(f"{out_dir}/alerts")
+    # The stored schema is given, so that partition values such as '0401' stay text.
+    stored = spark.read.schema(fault_src.TYPED_SCHEMA).parquet(f"{out_dir}/alerts")
     return stored.select(*fault_src.TYPED_COLUMNS)
 
 
@@ -124,12 +125,16 @@ def forward_replacement_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, root: str, mode: str = "rolling") -> DataFrame:
-    """The main job: one row per vehicle and day with build data, 128 window features and 2 labels."""
+    """The main job: one row per vehicle and day with build data, 128 window features and 2 labels.
+
+    Build data here is the scalar vehicle attributes; the 588 build options stay once per vehicle
+    in the typed vehicle table (join on vin), instead of being repeated on every day row.
+    """
     grid = vehicle_calendar_grid(spark, root)
     wide = pivot_wide(window_alert_features(spark, root, mode=mode), grid)
     labels = lookback_labels(grid, replacement_days(spark, root))
     vehicles = vehicle_src.typed_vehicles(vehicle_src.raw_vehicles(spark, root)).select(
-        "vin", "engine_size", "engine_hp", "veh_type", "assemb_year", "ins_date", "options"
+        "vin", "engine_size", "engine_hp", "veh_type", "assemb_year", "ins_date"
     )
     return (
         wide.join(labels, ["vin", "calendar_day"], "left")
@@ -142,9 +147,47 @@ def build_feature_table(spark: SparkSession, root: str, mode: str = "rolling") -
             "veh_type",
             "assemb_year",
             "ins_date",
-            "options",
             *[c for c, _, _, _, _ in feature_names()],
             F.col("label_1").alias("if_parts_replaced_in_w1"),
             F.col("label_2").alias("if_parts_replaced_in_w2"),
         )
     )
+
+
+def vehicle_feature_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per vehicle, code and window: totals of the rolling window features over all computed days.
+
+    The long table holds only non-empty cells, so `days` counts the days with at least one alert.
+    """
+    long = window_alert_features(spark, root)
+    return long.groupBy("vin", "dtc", "window").agg(
+        F.count(F.lit(1)).alias("days"),
+        *[F.sum(f"f{i}").cast("double" if i in (5, 6) else "bigint").alias(f"s{i}") for i in range(1, 9)],
+    )
+
+
+def vehicle_label_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per vehicle: any day with a replacement label, any day without one, and first build attributes.
+
+    Marked days come from the replacements (at most 45 days per claim) and are counted against
+    each vehicle's number of days, so the dense vehicle-day grid is never built for this rollup.
+    """
+    svc = service_days(spark, root).where(F.col("m") > 0).select("vin", "m")
+    marks = lookback_marks(replacement_days(spark, root)).join(svc, "vin").where(F.col("calendar_day") < F.col("m"))
+    marked = marks.groupBy("vin").agg(
+        F.sum("label_1").alias("_n1"), F.sum("label_2").alias("_n2")
+    )
+    per_vin = svc.join(marked, "vin", "left").select(
+        "vin",
+        F.when(F.col("_n1") > 0, 1).otherwise(0).alias("any_1"),
+        F.when(F.col("_n2") > 0, 1).otherwise(0).alias("any_2"),
+        F.when(F.coalesce(F.col("_n1"), F.lit(0)) < F.col("m"), 1).otherwise(0).alias("zero_1"),
+        F.when(F.coalesce(F.col("_n2"), F.lit(0)) < F.col("m"), 1).otherwise(0).alias("zero_2"),
+    )
+    first = vehicle_src.dedupe_vehicles(vehicle_src.raw_vehicles(spark, root)).select("vin", "engine_size", "veh_type")
+    return per_vin.join(first, "vin", "left").select(
+        "vin",
+        "engine_size",
+        "veh_type",
+        *[F.col(c).cast("int").alias(c) for c in ("any_1", "any_2", "zero_1", "zero_2")],
+    )

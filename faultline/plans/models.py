@@ -31,6 +31,9 @@ K_RANGE = range(2, 11)
 CLUSTERS = 4
 MIXTURE_COMPONENTS = 10
 
+# Category level of NULL and '' build data in the clustering pipeline (ML attributes need a name).
+MISSING_LEVEL = "(missing)"
+
 
 def reduced_options(spark: SparkSession, root: str, max_components: int | None = None) -> DataFrame:
     """(vin, features) of the principal-component coordinates of the one-hot build options."""
@@ -115,7 +118,7 @@ def vehicle_clusters(spark: SparkSession, root: str, k: int = CLUSTERS) -> DataF
     prepared = v.select(
         "vin",
         parse_decimal("engine_hp").alias("engine_hp"),
-        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cats],
+        *[F.when(F.col(c).isNull() | (F.col(c) == ""), F.lit(MISSING_LEVEL)).otherwise(F.col(c)).alias(c) for c in cats],
     )
     sides = vehicle_sides(prepared.select("vin"))
     data = stable(prepared.join(sides, "vin"))

@@ -14,8 +14,9 @@ from faultline.operators import encoding
 from faultline.operators.matrix import covariance, descending_eigenvalues, gramian, top_eigenvectors
 from faultline.operators.pairwise import blocked_cogroup, codes_matrix, equal_counts
 from faultline.plans.splits import vehicle_sides
-from faultline.session import cached
+from faultline.session import cached, scratch_dir
 from faultline.sources import vehicles as vehicle_src
+from faultline.sources.tables import write_table
 
 SIMILAR_SHARE = 0.80
 VARIANCE_KEPT = 0.95
@@ -25,6 +26,14 @@ def _vehicles(spark: SparkSession, root: str) -> DataFrame:
     return vehicle_src.dedupe_vehicles(vehicle_src.raw_vehicles(spark, root))
 
 
+def load_vehicle_population(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Typed vehicle master, one row per vin, stored as a table for the later jobs; returns the stored table."""
+    out_dir = out_dir or scratch_dir(spark, "vehicle_population")
+    typed = vehicle_src.typed_vehicles(vehicle_src.raw_vehicles(spark, root))
+    write_table(typed, f"{out_dir}/vehicles")
+    return spark.read.parquet(f"{out_dir}/vehicles")
+
+
 def vehicle_options_long(spark: SparkSession, root: str) -> DataFrame:
     """One row per (vehicle, option) with the cell text, '' and NULL as NULL."""
     return vehicle_src.options_long(_vehicles(spark, root))

@@ -16,6 +16,9 @@ from faultline.functions.times import parse_fault_time
 from faultline.sources.tables import read_table
 
 TYPED_COLUMNS = ["vin", "dtc", "row_id", "message_id", "ts", "status", "road_speed"]
+TYPED_SCHEMA = (
+    "vin string, dtc string, row_id bigint, message_id string, ts timestamp, status string, road_speed double"
+)
 
 
 def raw_faults(spark: SparkSession, root: str) -> DataFrame:
