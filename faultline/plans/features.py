@@ -34,9 +34,17 @@ def load_fault_events(spark: SparkSession, root: str, out_dir: str | None = None
     return stored.select(*fault_src.TYPED_COLUMNS)
 
 
-def paired_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned alerts with their next alert of the same (vin, dtc), all columns kept."""
-    return pair_next(fault_src.alerts(spark, root))
+def _only(df: DataFrame, vins: DataFrame | None) -> DataFrame:
+    """Rows of the given vehicles only (all rows when `vins` is None)."""
+    return df if vins is None else df.join(vins.select("vin").distinct(), "vin", "left_semi")
+
+
+def paired_alerts(spark: SparkSession, root: str, vins: DataFrame | None = None) -> DataFrame:
+    """Cleaned alerts with their next alert of the same (vin, dtc), all columns kept.
+
+    Pairing stays inside one vehicle, so restricting to `vins` before pairing is exact.
+    """
+    return pair_next(_only(fault_src.alerts(spark, root), vins))
 
 
 def paired_fault_events(spark: SparkSession, root: str) -> DataFrame:
@@ -46,18 +54,20 @@ def paired_fault_events(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def service_days(spark: SparkSession, root: str) -> DataFrame:
-    return vehicle_src.service_days(vehicle_src.raw_vehicles(spark, root))
+def service_days(spark: SparkSession, root: str, vins: DataFrame | None = None) -> DataFrame:
+    return _only(vehicle_src.service_days(vehicle_src.raw_vehicles(spark, root)), vins)
 
 
-def vehicle_calendar_grid(spark: SparkSession, root: str) -> DataFrame:
+def vehicle_calendar_grid(spark: SparkSession, root: str, vins: DataFrame | None = None) -> DataFrame:
     """The calendar days to compute per vehicle: 0..m-1, counted back from the reference date."""
-    return calendar_grid(service_days(spark, root))
+    return calendar_grid(service_days(spark, root, vins))
 
 
-def window_alert_features(spark: SparkSession, root: str, mode: str = "rolling") -> DataFrame:
+def window_alert_features(
+    spark: SparkSession, root: str, mode: str = "rolling", vins: DataFrame | None = None
+) -> DataFrame:
     """Per vehicle, code, calendar day and window: the eight alert features (two 15-day windows)."""
-    return window_features(paired_alerts(spark, root), service_days(spark, root), mode=mode)
+    return window_features(paired_alerts(spark, root, vins), service_days(spark, root, vins), mode=mode)
 
 
 def window_alert_features_expanding(spark: SparkSession, root: str) -> DataFrame:
@@ -124,16 +134,20 @@ def forward_replacement_labels(spark: SparkSession, root: str) -> DataFrame:
     return forward_labels(vehicle_calendar_grid(spark, root), replacement_days(spark, root))
 
 
-def build_feature_table(spark: SparkSession, root: str, mode: str = "rolling") -> DataFrame:
+def build_feature_table(
+    spark: SparkSession, root: str, mode: str = "rolling", vins: DataFrame | None = None
+) -> DataFrame:
     """The main job: one row per vehicle and day with build data, 128 window features and 2 labels.
 
+    With `vins`, only those vehicles are computed (every step stays inside one vehicle).
+
     Build data here is the scalar vehicle attributes; the 588 build options stay once per vehicle
     in the typed vehicle table (join on vin), instead of being repeated on every day row.
     """
-    grid = vehicle_calendar_grid(spark, root)
-    wide = pivot_wide(window_alert_features(spark, root, mode=mode), grid)
-    labels = lookback_labels(grid, replacement_days(spark, root))
-    vehicles = vehicle_src.typed_vehicles(vehicle_src.raw_vehicles(spark, root)).select(
+    grid = vehicle_calendar_grid(spark, root, vins)
+    wide = pivot_wide(window_alert_features(spark, root, mode=mode, vins=vins), grid)
+    labels = lookback_labels(grid, _only(replacement_days(spark, root), vins))
+    vehicles = vehicle_src.typed_vehicles(_only(vehicle_src.raw_vehicles(spark, root), vins)).select(
         "vin", "engine_size", "engine_hp", "veh_type", "assemb_year", "ins_date"
     )
     return (

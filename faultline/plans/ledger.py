@@ -168,7 +168,7 @@ def resume_feature_build(
     if written is not None:
         todo = todo.join(written.select("vin", "calendar_day"), ["vin", "calendar_day"], "left_anti")
 
-    rows = features.build_feature_table(spark, root).join(todo, ["vin", "calendar_day"], "left_semi")
+    rows = features.build_feature_table(spark, root, vins=chosen).join(todo, ["vin", "calendar_day"], "left_semi")
     write_version(rows, f"{store_dir}/features")
 
     done = chosen.join(svc, "vin").select(

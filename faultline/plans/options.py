@@ -14,7 +14,7 @@ from faultline.operators import encoding
 from faultline.operators.matrix import covariance, descending_eigenvalues, gramian, top_eigenvectors
 from faultline.operators.pairwise import blocked_cogroup, codes_matrix, equal_counts
 from faultline.plans.splits import vehicle_sides
-from faultline.session import cached, scratch_dir
+from faultline.session import cached, scratch_dir, stable
 from faultline.sources import vehicles as vehicle_src
 from faultline.sources.tables import write_table
 
@@ -40,8 +40,12 @@ def vehicle_options_long(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _categories(spark: SparkSession, root: str) -> DataFrame:
-    """(vin, option, category) of the deduplicated vehicles."""
-    return encoding.option_categories(vehicle_options_long(spark, root))
+    """(vin, option, category) of the deduplicated vehicles.
+
+    The unpivot of the 588 option columns is the costly step, and every option job uses its result
+    at least twice (category table and encoding), so it is computed once and checkpointed.
+    """
+    return stable(encoding.option_categories(vehicle_options_long(spark, root)))
 
 
 def _table(spark: SparkSession, cats: DataFrame) -> DataFrame:
