@@ -4,8 +4,9 @@ A plain `lead` over (vin, dtc) puts every alert of one vehicle and code into one
 vehicle can hold a tenth of all alerts. The pairing is therefore done in two levels:
 
 1. `lead` inside (vin, dtc, day) buckets, which splits a hot vehicle over its days;
-2. the first alert of every bucket is looked up for the last alert of the bucket before it, with a
-   `lead` over the bucket summaries (at most one row per vehicle, code and day).
+2. the first alert of every bucket (row number 1 of the same window) is looked up for the last
+   alert of the bucket before it, with a `lead` over the bucket summaries (at most one row per
+   vehicle, code and day).
 
 Both levels order by (ts, row_id), so the result equals one global `lead` per (vin, dtc).
 """
@@ -22,9 +23,15 @@ def pair_next(alerts: DataFrame, keys: tuple[str, ...] = ("vin", "dtc")) -> Data
     bucketed = alerts.withColumn("_bucket", F.to_date("ts"))
 
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("ts", "row_id")
-    local = bucketed.withColumn("_next", F.lead(F.struct("ts", "status")).over(in_bucket))
+    local = bucketed.select(
+        "*",
+        F.lead(F.struct("ts", "status")).over(in_bucket).alias("_next"),
+        F.row_number().over(in_bucket).alias("_rn"),
+    )
 
-    firsts = bucketed.groupBy(*keys, "_bucket").agg(F.min(F.struct("ts", "row_id", "status")).alias("_first"))
+    # The first alert of each bucket comes from the same window pass, so the alerts are read and
+    # shuffled once; only one summary row per bucket takes the second, small shuffle.
+    firsts = local.where(F.col("_rn") == 1).select(*keys, "_bucket", F.struct("ts", "status").alias("_first"))
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
     following = firsts.select(*keys, "_bucket", F.lead("_first").over(by_bucket).alias("_following"))
 

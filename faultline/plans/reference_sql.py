@@ -34,3 +34,8 @@ def reference_sql(name: str) -> str:
     if first.startswith(AFTER):
         prefix = first[len(AFTER):].strip()
     return _strip_comments((SQL_DIR / f"{prefix}.sql").read_text()) + "\n" + _strip_comments(body)
+
+
+def after_prefix(body: str, prefix: str = "cleaned_alerts") -> str:
+    """A statement made of a shared prefix and a body continuing it (for ad-hoc checks)."""
+    return _strip_comments((SQL_DIR / f"{prefix}.sql").read_text()) + "\n" + body

@@ -17,7 +17,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table. Raw business columns are text and parsed at use."""
+    """Read one raw table. Raw business columns are text and parsed at use.
+
+    Fault times are zone-less local times; the jobs read and compare them in UTC, so that no
+    daylight-saving gap or shift of the caller's zone moves an alert across a day boundary.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(root, name))
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultline.plans import models, quality, splits
+from faultline.plans.reference_sql import after_prefix
 from tests.compare import duck
 from tests.conftest import data_root
 
@@ -67,15 +68,12 @@ def test_random_day_split_share():
 
 def test_approx_vehicles_within_five_percent(spark, root):
     exact = duck(root).sql(
-        """
-        WITH a AS (SELECT vin, dtc, CASE WHEN dtc = '38' THEN try_strptime(fault_date_time, '%m/%d/%Y %H:%M')
-                   ELSE try_strptime(fault_date_time, '%Y-%m-%d %H:%M:%S') END AS ts
-                   FROM fault_events WHERE row_id IS NOT NULL AND message_id NOT IN ('', 'NA')
-                   AND fault_date_time NOT IN ('', 'NA') AND fault_status NOT IN ('', 'NA')
-                   AND vin NOT IN ('', 'NA') AND length(vin) >= 17)
-        SELECT dtc, CAST(date_trunc('month', ts) AS DATE) AS month, count(DISTINCT vin), count(*)
-        FROM a WHERE ts IS NOT NULL GROUP BY 1, 2
-        """
+        after_prefix(
+            """
+            SELECT dtc, CAST(date_trunc('month', ts) AS DATE) AS month, count(DISTINCT vin), count(*)
+            FROM alerts GROUP BY 1, 2
+            """
+        )
     ).fetchall()
     want = {(d, m.isoformat()): (v, n) for d, m, v, n in exact}
     got = {(r.dtc, r.month.isoformat()): (r.vehicles, r.alerts) for r in quality.approx_vehicles_per_code_month(spark, root).collect()}
