@@ -3,7 +3,7 @@
 For calendar day d the anchor is a = E - d days (midnight). Two window modes:
 
 * rolling (default): window 1 = (a - W, a), window 2 = (a - 2W, a - W), W = 15 days;
-* expanding (the historical program): window 1 = (E - d, E), window 2 = (E - 2d, E - d).
+* expanding: window 1 = (E - d, E), window 2 = (E - 2d, E - d).
 
 Ends are open. Features, with status 'Y' for the odd and 'I' for the even numbers:
 f1/f2 alerts in the window, f3/f4 seconds to the next alert over alerts whose next alert is also in

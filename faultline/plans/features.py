@@ -71,7 +71,7 @@ def window_alert_features(
 
 
 def window_alert_features_expanding(spark: SparkSession, root: str) -> DataFrame:
-    """The same features with windows that grow with the calendar day, as the historical program did."""
+    """The same features with windows that grow with the calendar day (window 1 reaches back d days)."""
     return window_alert_features(spark, root, mode="expanding")
 
 
