@@ -3,11 +3,12 @@ import time
 
 import pytest
 
+from faultline.session import build_session
+
+# Timestamps collected from Spark are compared in UTC, the zone the jobs read fault times in.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from faultline.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""

@@ -12,6 +12,7 @@ from faultline.sources.vehicles import service_days
 
 E = dt.datetime(2021, 12, 31)
 RAW = "dtc string, row_id bigint, message_id string, vin string, fault_date_time string, fault_status string, road_speed_mph string"
+# Vehicle ids and alerts in this module are made up for the test.
 VIN_A = "1M1AAAAAAAAAAAAA1"
 VIN_B = "1M1BBBBBBBBBBBBB2"
 
