@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
+from faultline.llm import decontamination, mixing, near_duplicates, quality_classifier, quality_rules, repeated_passages, sharding, token_files, warc
+from faultline.session import scratch_dir, stable
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -46,3 +49,31 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents, on shingles of two words."""
     return near_duplicates.near_duplicates(read(spark, root, "documents"), shingle_words=2)
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words and more that documents share with others."""
+    return repeated_passages.repeated_passages(read(spark, root, "documents"))
+
+
+def token_shards(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenizes all documents into compressed shards, and reads back where each one's ids lie.
+
+    The vocabulary is byte_bpe_50k.json in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names.
+    """
+    path = scratch_dir(spark, "token-shards")
+    token_files.write_shards(read(spark, root, "documents"), path, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    return token_files.read_shards(spark, path)
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all pages into web archives, and reads back what each record holds."""
+    archives = stable(warc.write_archives(read(spark, root, "pages"), scratch_dir(spark, "archives")))
+    return warc.read_archives(spark, archives, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, from trees that never saw the held-out fifth of the labels."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    scores = quality_classifier.quality_scores(read(spark, root, "documents"), read(spark, root, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -223,3 +223,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         .withColumn("component_id", F.coalesce("component", "doc_id"))
         .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
     )
+
+
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """`docs` with one row of each group of near duplicates: any row of the group's smallest doc_id.
+
+    Rows without a key are kept.
+    """
+    dropped = near_duplicates(docs, key=key, text=text).where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    left = docs.join(dropped, F.col(key) == F.col("_dropped"), "left_anti")
+    repeated = stable(docs.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_repeated")).count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return left
+    same = F.col(key) == F.col("_repeated")
+    return left.join(repeated, same, "left_anti").union(left.join(repeated, same, "left_semi").dropDuplicates([key]))
