@@ -16,9 +16,9 @@ WEIGHTS = (5.0, 2.0, 1.0)
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def word_count(text: str) -> Column:
+def word_count(text: str | Column) -> Column:
     """Number of words of a text; 0 for null."""
-    return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, share: float = 1.5, epochs: int = 2, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
@@ -52,7 +52,7 @@ def source_targets(sizes: DataFrame, share: float = 1.5, epochs: int = 2, weight
 
 
 def mix(docs: DataFrame, share: float = 1.5, epochs: int = 2, seed: int = 17, slots: int = 4096, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """Per row of `docs`: doc_id, size, source_size, target, copies, taken, finish.
+    """Per row of `docs`: doc_id, source, size, source_size, target, copies, taken, finish.
 
     `copies` (0 to `epochs`) says how often the mix takes the document, `taken` the words that makes, and
     `finish` the virtual time of its first copy, by which a mix is to be sorted. Documents are taken
@@ -77,7 +77,7 @@ def mix(docs: DataFrame, share: float = 1.5, epochs: int = 2, seed: int = 17, sl
         .join(pieces, F.col("source").eqNullSafe(F.col("piece_source")) & (F.col("slot") == F.col("piece_slot")))
         .join(targets, F.col("source").eqNullSafe(F.col("target_source")))
         .withColumn("end", F.col("end") + F.col("before"))
-        .select("doc_id", "turn", "size", "source_size", "target", "end")
+        .select("doc_id", "source", "turn", "size", "source_size", "target", "end")
     )
 
     def finish(epoch: int) -> Column:
@@ -87,7 +87,7 @@ def mix(docs: DataFrame, share: float = 1.5, epochs: int = 2, seed: int = 17, sl
     cut = _cut_time(copies, targets.agg(F.sum("target")).first()[0] or 0.0)
     taken = sum((F.when(finish(i) <= cut, 1).otherwise(0) for i in range(epochs)), F.lit(0))
     return queued.withColumn("copies", taken).select(
-        "doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"), finish(0).alias("finish")
+        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"), finish(0).alias("finish")
     )
 
 
@@ -119,10 +119,9 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
 
     Takes the settings of `mix`. Rows that agree in key, source and number of words are taken alike.
     """
-    key, text, source = (settings.get(name, default) for name, default in (("key", "doc_id"), ("text", "text"), ("source", "source")))
-    plan = mix(docs.withColumn("_key", F.struct(F.col(key), F.col(source))), **settings | {"key": "_key"})
-    plan = plan.groupBy("doc_id", "size").agg(F.max("copies").alias("copies")).where("copies > 0")
-    plan = plan.select(F.col("doc_id").alias("_mix_key"), F.col("size").alias("_mix_size"), "copies")
-    keyed = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc"), F.struct(F.col(key), F.col(source)).alias("_key"), word_count(text).alias("_size"))
-    taken = keyed.join(plan, F.col("_key").eqNullSafe(F.col("_mix_key")) & (F.col("_size") == F.col("_mix_size")))
-    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
+    key, text, source = (F.col(settings.get(name, default)) for name, default in (("key", "doc_id"), ("text", "text"), ("source", "source")))
+    plan = mix(docs, **settings).groupBy("doc_id", "source", "size").agg(F.max("copies").alias("copies")).where("copies > 0")
+    plan = plan.toDF("_id", "_source", "_size", "_copies")
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc"), key.alias("id"), source.alias("source"), word_count(text).alias("size"))
+    same = F.col("id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))
+    return rows.join(plan, same).select("doc", F.explode(F.sequence(F.lit(1), "_copies"))).select("doc.*")

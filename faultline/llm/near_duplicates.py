@@ -31,8 +31,11 @@ PLACES_LOG2 = 20
 BLOCK_MEMBERS, BLOCK_SHINGLES = 256, 1 << 19
 BROADCAST_ROWS = 1_000_000
 
-_ranks = np.random.Generator(np.random.PCG64(5)).permutation(1 << PLACES_LOG2).astype(np.uint32)
-SHIFTED_RANKS = np.lib.stride_tricks.sliding_window_view(np.concatenate([_ranks, _ranks[: HASHES - 1]]), HASHES)
+
+def shifted_ranks() -> np.ndarray:
+    """The ranks of each place under the second permutation and its shifts, as a view of a small array."""
+    ranks = np.random.Generator(np.random.PCG64(5)).permutation(1 << PLACES_LOG2).astype(np.uint32)
+    return np.lib.stride_tricks.sliding_window_view(np.concatenate([ranks, ranks[: HASHES - 1]]), HASHES)
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -47,12 +50,12 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield shingles(words[first:last], last - first) if last > first else np.zeros(0, np.uint64)
 
 
-def signature(shingle_set: np.ndarray) -> np.ndarray:
+def signature(shingle_set: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """The circulant MinHash coordinates of a set that isn't empty."""
     places = (shingle_set >> np.uint64(64 - PLACES_LOG2)).astype(np.int64)
-    least = SHIFTED_RANKS[places[:2048]].min(axis=0)
+    least = ranks[places[:2048]].min(axis=0)
     for i in range(2048, len(places), 2048):
-        np.minimum(least, SHIFTED_RANKS[places[i : i + 2048]].min(axis=0), out=least)
+        np.minimum(least, ranks[places[i : i + 2048]].min(axis=0), out=least)
     return least
 
 
@@ -63,11 +66,12 @@ def sketch(text: Column, size: int) -> Column:
     @F.arrow_udf("struct<n_shingles: long, digest: binary, bands: array<long>, bytes: binary>")
     def sketches(column: pa.Array) -> pa.Array:
         counts, digests, bands, coordinates = [], [], [], []
+        ranks = shifted_ranks()
         for shingle_set in shingle_sets(column, size):
             counts.append(len(shingle_set))
             digests.append(hashlib.blake2b(shingle_set.tobytes(), digest_size=16).digest())
             if len(shingle_set):
-                least = signature(shingle_set)
+                least = signature(shingle_set, ranks)
                 rows = least.reshape(BANDS, -1).astype(np.uint64)
                 keys = band_salt
                 for i in range(rows.shape[1]):

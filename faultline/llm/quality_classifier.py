@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from faultline.llm import boosted_trees
 from faultline.llm.quality_rules import _count, measure
@@ -53,7 +54,7 @@ def _statistics(part: Texts) -> np.ndarray:
     )
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(ArrayType(DoubleType()))
 def text_statistics(column: pa.Array) -> pa.Array:
     """STATISTICS of each text as an array; null counts as empty."""
     rows = np.concatenate([np.zeros((0, len(STATISTICS))), *map(_statistics, texts(column))])

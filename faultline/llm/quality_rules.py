@@ -10,18 +10,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from faultline.llm.word_arrays import Texts, shingles, texts
 
-MEASURES = {
-    "n_words": "long",
-    "word_chars": "long",
-    "n_symbols": "long",
-    "n_dup_lines": "long",
-    "n_repeat_words": "long",
-    "n_lines": "long",
-    "n_capitals": "long",
-}
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 
 # Bit position, and the condition under which a document fails. Ratios are multiplied out, so that an
 # empty document divides by nothing.
@@ -108,12 +101,12 @@ def measure(part: Texts) -> list[np.ndarray]:
     ]
 
 
-@F.arrow_udf("struct<" + ", ".join(f"{name}: {kind}" for name, kind in MEASURES.items()) + ">")
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in MEASURES]))
 def text_measures(column: pa.Array) -> pa.Array:
     """MEASURES of each text; null and empty texts measure 0 throughout."""
     parts = [measure(part) for part in texts(column)]
     columns = [np.concatenate(values).astype(np.int64) for values in zip(*parts, strict=True)] if parts else [np.zeros(0, np.int64)] * len(MEASURES)
-    return pa.StructArray.from_arrays([pa.array(values) for values in columns], names=list(MEASURES))
+    return pa.StructArray.from_arrays([pa.array(values) for values in columns], names=MEASURES)
 
 
 def rule_ledger(docs: DataFrame, text: str = "text", into: str = "ledger") -> DataFrame:

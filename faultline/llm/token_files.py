@@ -138,7 +138,7 @@ def compress(ids: np.ndarray, offsets: np.ndarray, first_symbol: int) -> tuple[n
         next_symbol += len(used)
     rules = np.concatenate(rules)
     lengths = np.ones(next_symbol, np.uint32)
-    for base, after in zip(bases, [*bases[1:], next_symbol], strict=True):
+    for base, after in zip(bases, [*bases, next_symbol][1:], strict=True):
         own = rules[base - first_symbol : after - first_symbol]
         lengths[base:after] = lengths[own[:, 0]] + lengths[own[:, 1]]
     return symbols, np.concatenate([[0], np.flatnonzero(ends) + 1]), rules, lengths[first_symbol:], bases
