@@ -212,11 +212,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
     members = stable(sized.join(sized.groupBy("component").agg(blocks.alias("blocks")), "component").select(F.col("node").alias("doc_id"), F.col("component").alias("part"), "blocks").distinct())
 
-    @F.arrow_udf("binary")
-    def full_set(column: pa.Array) -> pa.Array:
-        return pa.array([each.tobytes() for each in shingle_sets(column, shingle_words)], pa.binary())
-
-    compared = docs.join(_small(members), "doc_id").select("part", "blocks", F.col("doc_id").alias("id"), full_set("text").alias("value")).where("length(value) > 0")
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                part = batch.slice(first, 500)
+                values = pa.array([each.tobytes() for each in shingle_sets(part["text"], shingle_words)], pa.binary())
+                yield pa.record_batch([part["part"], part["blocks"], part["doc_id"], values], names=["part", "blocks", "id", "value"])
+
+    compared = docs.join(_small(members), "doc_id").select("part", "blocks", "doc_id", "text").mapInArrow(full_sets, "part long, blocks int, id long, value binary").where("length(value) > 0")
     links = _links_in_blocks(compared, lambda sets_: _similar(sets_, percent))
     components = connected_components(links)
 

@@ -1,7 +1,7 @@
 """Words of Arrow text columns as numpy arrays.
 
 A word is a run of bytes other than space and the controls 0x09 to 0x0D. Texts are worked on in chunks
-of a few megabytes, so the memory of a task follows the longest text, not the batch.
+of about a megabyte, so the memory of a task follows the longest text, not the batch.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
