@@ -28,7 +28,7 @@ from faultline.session import stable
 HASHES, BANDS = 128, 32
 LIKELY = 0.5
 PLACES_LOG2 = 20
-BLOCK_MEMBERS, BLOCK_SHINGLES = 256, 1 << 19
+BLOCK_MEMBERS, BLOCK_SHINGLES = 1024, 1 << 19
 BROADCAST_ROWS = 1_000_000
 
 

@@ -39,7 +39,7 @@ def brute_force(rows, size, percent):
     return {key: (len(sets[key]), label[key]) for key in sets}
 
 
-@pytest.mark.parametrize(("block", "size"), [(256, 2), (3, 2), (256, 5)])
+@pytest.mark.parametrize(("block", "size"), [(1024, 2), (3, 2), (1024, 5)])
 def test_groups_match_brute_force_also_over_many_blocks(spark, monkeypatch, block, size):
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", block)
     rows = made_texts()
