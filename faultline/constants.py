@@ -38,5 +38,5 @@ CLAIM_TYPES = ["cca", "egr_cooler", "egr_fg_293", "egr_sensors"]
 SPLIT_SEED = "42"
 
 # Characters allowed in a vehicle id (no I, O, Q) and its length.
-VIN_PATTERN = "^[A-HJ-NPR-Z0-9]{17}$"
+VIN_PATTERN = r"\A[A-HJ-NPR-Z0-9]{17}\z"
 VIN_LENGTH = 17

@@ -3,7 +3,8 @@
 A split that keeps "the first k rows in a stated order" needs the global position of every row.
 `global_position` gets it without a single-task window: rows are range-partitioned on the order,
 each range is numbered locally, and the ranges are offset by the counts of the ranges before them
-(one small row per range).
+(one small row per range). Range boundaries come from a sample, so the ranged rows are stored once and
+both steps read the stored ones.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.session import stable
+
 
 def global_position(df: DataFrame, order: list[Column], weight: Column | None = None, parts: int | None = None) -> DataFrame:
     """Add `_before` (sum of weights of all rows strictly before, default weight 1) and `_total`.
@@ -20,8 +23,8 @@ def global_position(df: DataFrame, order: list[Column], weight: Column | None =
     spark = df.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     w = weight if weight is not None else F.lit(1)
-    ranged = df.withColumn("_w", w.cast("bigint")).repartitionByRange(parts, *order).withColumn(
-        "_part", F.spark_partition_id()
+    ranged = stable(
+        df.withColumn("_w", w.cast("bigint")).repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
     )
     sizes = ranged.groupBy("_part").agg(F.sum("_w").alias("_size"))
     offsets = sizes.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.constants import DTC_CODES
@@ -99,19 +99,23 @@ def pivot_wide(long: DataFrame, grid: DataFrame) -> DataFrame:
     The pivot values are fixed, so Spark needs no extra pass to find them; the sparse long table is
     aggregated per (vin, day) before its join with the dense grid.
     """
-    cols = feature_names()
+    joined = grid.select("vin", "calendar_day").join(_wide_cells(long), ["vin", "calendar_day"], "left")
+    return joined.select("vin", F.col("calendar_day").cast("int"), *_filled_features())
+
+
+def _wide_cells(long: DataFrame) -> DataFrame:
+    """The 128 named features of the vehicle-days that have any; NULL where a cell has no alert."""
     aggs = [
         F.max(F.when((F.col("dtc") == dtc) & (F.col("window") == w), F.col(f))).alias(name)
-        for name, f, w, dtc, _ in cols
+        for name, f, w, dtc, _ in feature_names()
     ]
-    wide = long.groupBy("vin", "calendar_day").agg(*aggs)
-    joined = grid.select("vin", "calendar_day").join(wide, ["vin", "calendar_day"], "left")
+    return long.groupBy("vin", "calendar_day").agg(*aggs)
+
+
+def _filled_features() -> list[Column]:
+    """The 128 features with 0 for NULL."""
     zero = {"int": F.lit(0), "bigint": F.lit(0), "double": F.lit(0.0)}
-    return joined.select(
-        "vin",
-        F.col("calendar_day").cast("int"),
-        *[F.coalesce(F.col(name), zero[t]).cast(t).alias(name) for name, _, _, _, t in cols],
-    )
+    return [F.coalesce(F.col(name), zero[t]).cast(t).alias(name) for name, _, _, _, t in feature_names()]
 
 
 def feature_wide_pivot(spark: SparkSession, root: str) -> DataFrame:
@@ -141,29 +145,31 @@ def build_feature_table(
 
     With `vins`, only those vehicles are computed (every step stays inside one vehicle).
 
-    Build data here is the scalar vehicle attributes; the 588 build options stay once per vehicle
-    in the typed vehicle table (join on vin), instead of being repeated on every day row.
+    Features and labels are sparse; they meet first, and the dense vehicle-day grid is joined once. The
+    build options follow as they stand in the vehicle table.
     """
-    grid = vehicle_calendar_grid(spark, root, vins)
-    wide = pivot_wide(window_alert_features(spark, root, mode=mode, vins=vins), grid)
-    labels = lookback_labels(grid, _only(replacement_days(spark, root), vins))
-    vehicles = vehicle_src.typed_vehicles(_only(vehicle_src.raw_vehicles(spark, root), vins)).select(
-        "vin", "engine_size", "engine_hp", "veh_type", "assemb_year", "ins_date"
-    )
+    grid = vehicle_calendar_grid(spark, root, vins).select("vin", "calendar_day")
+    marks = lookback_marks(_only(replacement_days(spark, root), vins))
+    cells = _wide_cells(window_alert_features(spark, root, mode=mode, vins=vins)).join(marks, ["vin", "calendar_day"], "full")
+    raw = _only(vehicle_src.raw_vehicles(spark, root), vins)
+    options = vehicle_src.option_columns(raw)
+    typed = vehicle_src.typed_vehicles(raw).select("vin", "engine_size", "engine_hp", "veh_type", "assemb_year", "ins_date")
+    vehicles = typed.join(vehicle_src.dedupe_vehicles(raw).select("vin", *options), "vin")
     return (
-        wide.join(labels, ["vin", "calendar_day"], "left")
+        grid.join(cells, ["vin", "calendar_day"], "left")
         .join(vehicles, "vin", "left")
         .select(
             "vin",
-            "calendar_day",
+            F.col("calendar_day").cast("int"),
             "engine_size",
             "engine_hp",
             "veh_type",
             "assemb_year",
             "ins_date",
-            *[c for c, _, _, _, _ in feature_names()],
-            F.col("label_1").alias("if_parts_replaced_in_w1"),
-            F.col("label_2").alias("if_parts_replaced_in_w2"),
+            *_filled_features(),
+            F.coalesce("label_1", F.lit(0)).cast("int").alias("if_parts_replaced_in_w1"),
+            F.coalesce("label_2", F.lit(0)).cast("int").alias("if_parts_replaced_in_w2"),
+            *options,
         )
     )
 

@@ -16,7 +16,7 @@ from faultline.functions.hashing import md5_order
 from faultline.functions.vin import vin_valid
 from faultline.operators.calendar import calendar_grid
 from faultline.plans import features
-from faultline.session import scratch_dir
+from faultline.session import scratch_dir, stable
 from faultline.sources import vehicles as vehicle_src
 from faultline.sources.ledger import FINISHED, NOT_STARTED, UNDER_PROCESS, read_ledger
 from faultline.sources.tables import read_latest_version, write_version
@@ -50,9 +50,13 @@ def merge_ledger(ledger: DataFrame, written: DataFrame) -> DataFrame:
 
 
 def ledger_merge(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
-    """Update the ledger from the feature rows already written and store it as the new version."""
-    merged = merge_ledger(read_ledger(spark, root), written_rows_standin(spark, root))
+    """Update the ledger from the feature rows already written and store it as the new version.
+
+    Starts from the latest version in `ledger_dir`, or from the raw ledger if there is none yet.
+    """
     ledger_dir = ledger_dir or scratch_dir(spark, "ledger")
+    current = read_latest_version(spark, ledger_dir, default=read_ledger(spark, root))
+    merged = merge_ledger(current, written_rows_standin(spark, root))
     write_version(merged, ledger_dir)
     return read_latest_version(spark, ledger_dir)
 
@@ -153,14 +157,16 @@ def resume_feature_build(
 
     Only cells missing from the feature store are computed, so a rerun or a restart after a stop
     adds no duplicate (vin, calendar_day); every run writes its rows as one committed folder, and
-    the ledger version is written only after the feature write succeeded.
+    the ledger version is written only after the feature write succeeded. A selected vehicle that the
+    population lacks has no rows to compute; it is finished too, with the day count of a vehicle
+    without in-service date, and so doesn't hold up the vehicles after it.
     """
     store_dir = store_dir or scratch_dir(spark, "feature_build")
     ledger = read_ledger(spark, root)
     led_versions = f"{store_dir}/ledger"
     current = read_latest_version(spark, led_versions, default=ledger)
     svc = _service(spark, root)
-    chosen = select_work(current, vehicle_src.raw_vehicles(spark, root).select("vin"), n, seed).select("vin")
+    chosen = stable(select_work(current, vehicle_src.raw_vehicles(spark, root).select("vin"), n, seed).select("vin"))
 
     grid = calendar_grid(svc.join(chosen, "vin", "left_semi")).select("vin", "calendar_day")
     todo = pending_cells(grid, current)
@@ -171,10 +177,8 @@ def resume_feature_build(
     rows = features.build_feature_table(spark, root, vins=chosen).join(todo, ["vin", "calendar_day"], "left_semi")
     write_version(rows, f"{store_dir}/features")
 
-    done = chosen.join(svc, "vin").select(
-        "vin",
-        F.greatest(F.col("m") - 1, F.lit(0)).cast("int").alias("_new_total"),
-    )
+    days = F.coalesce(F.col("m"), F.lit(MAX_CALENDAR_DAYS))
+    done = chosen.join(svc, "vin", "left").select("vin", F.greatest(days - 1, F.lit(0)).cast("int").alias("_new_total"))
     after = current.join(done, "vin", "full_outer").select(
         "vin",
         F.when(F.col("_new_total").isNotNull(), F.col("_new_total")).otherwise(F.col("total_rows")).cast("int").alias("total_rows"),

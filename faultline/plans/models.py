@@ -204,7 +204,7 @@ def replacement_forest(spark: SparkSession, root: str) -> DataFrame:
         F.col("calendar_day").cast("int"),
         F.col("label").cast("int"),
         F.col("prediction").cast("int").alias("pred"),
-        vector_to_array("probability")[1].alias("prob"),
+        F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)).alias("prob"),
     )
 
 

@@ -5,7 +5,7 @@
 ), chosen AS (
   SELECT vin FROM (SELECT vin, row_number() OVER (ORDER BY priority, md5(vin || ':42'), vin) AS rk FROM cand) WHERE rk <= 50
 ), done AS (
-  SELECT c.vin, CAST(greatest(s.m - 1, 0) AS INTEGER) AS new_total FROM chosen c JOIN svc s ON s.vin = c.vin
+  SELECT c.vin, CAST(greatest(coalesce(s.m, 2557) - 1, 0) AS INTEGER) AS new_total FROM chosen c LEFT JOIN svc s ON s.vin = c.vin
 )
 SELECT coalesce(l.vin, d.vin) AS vin,
        CAST(CASE WHEN d.vin IS NOT NULL THEN d.new_total ELSE l.total_rows END AS INTEGER) AS total_rows,
