@@ -8,6 +8,7 @@ Pairs never cross from one document to the next.
 
 from __future__ import annotations
 
+import functools
 import re
 import zlib
 from collections.abc import Iterator
@@ -98,6 +99,12 @@ class Encoder:
         return out
 
 
+@functools.lru_cache(maxsize=1)
+def shared_encoder(path: str) -> Encoder:
+    """The encoder that all tasks of a Python worker use, with the pieces that earlier tasks met."""
+    return Encoder(path)
+
+
 def compress(ids: np.ndarray, offsets: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[int]]:
     """Re-Pair of some documents' ids: symbols, their offsets, rules (left, right), lengths and rule_bases.
 
@@ -111,25 +118,30 @@ def compress(ids: np.ndarray, offsets: np.ndarray, first_symbol: int) -> tuple[n
     for _ in range(ROUNDS):
         if len(symbols) < 2:
             break
-        left, right = symbols[:-1], symbols[1:]
-        slot = (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA77)) >> np.uint32(32 - TABLE_LOG2)
-        slot[ends[:-1]] = 0
-        owner = np.zeros(1 << TABLE_LOG2, np.int64)
-        owner[slot] = np.arange(len(slot))
-        counts = np.bincount(slot, minlength=1 << TABLE_LOG2)
+        slot = (symbols[:-1] * np.uint32(0x9E3779B1) ^ symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - TABLE_LOG2)
+        frequent = np.bincount(slot, minlength=1 << TABLE_LOG2) >= LEAST_COUNT
+        places = np.flatnonzero(frequent[slot] & ~ends[:-1])
+        slot = slot[places]
         # A slot counts for the pair that it saw last; other pairs that fall on it wait for another round.
-        chosen = (counts >= LEAST_COUNT)[slot] & (left == left[owner[slot]]) & (right == right[owner[slot]]) & ~ends[:-1]
-        places = np.flatnonzero(chosen)
+        pairs = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
+        owner = np.zeros(1 << TABLE_LOG2, np.uint64)
+        owner[slot] = pairs
+        chosen = owner[slot] == pairs
+        places, slot = places[chosen], slot[chosen]
         if not len(places):
             break
         # Of overlapping places, every second one is replaced.
         breaks = np.flatnonzero(np.diff(places, prepend=-2) != 1)
         run_start = np.repeat(breaks, np.diff(np.append(breaks, len(places))))
-        places = places[(np.arange(len(places)) - run_start) % 2 == 0]
-        used, rule = np.unique(slot[places], return_inverse=True)
-        rules.append(np.stack([left[owner[used]], right[owner[used]]], axis=1))
+        first = (np.arange(len(places)) - run_start) % 2 == 0
+        places, slot = places[first], slot[first]
+        rule = np.zeros(1 << TABLE_LOG2, np.uint32)
+        rule[slot] = 1
+        used = np.flatnonzero(rule)
+        rule[used] = np.arange(next_symbol, next_symbol + len(used))
+        rules.append(np.stack([owner[used] >> np.uint64(32), owner[used]], axis=1).astype(np.uint32))
         symbols = symbols.copy()
-        symbols[places] = next_symbol + rule
+        symbols[places] = rule[slot]
         ends[places] = ends[places + 1]
         keep = np.ones(len(symbols), bool)
         keep[places + 1] = False
@@ -165,7 +177,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, shard_ids: int = SH
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         first_symbol = encoder.tokenizer.get_vocab_size()
         doc_ids, tokens, size = [], [], 0
 
