@@ -29,27 +29,29 @@ from faultline.sources import vehicles as vehicle_src
 SEED = 42
 K_RANGE = range(2, 11)
 CLUSTERS = 4
-MIXTURE_COMPONENTS = 10
+KMEANS_STARTS = 10
 
 # Category level of NULL and '' build data in the clustering pipeline (ML attributes need a name).
 MISSING_LEVEL = "(missing)"
 
 
-def reduced_options(spark: SparkSession, root: str, max_components: int | None = None) -> DataFrame:
+def reduced_options(spark: SparkSession, root: str) -> DataFrame:
     """(vin, features) of the principal-component coordinates of the one-hot build options."""
-    coords = vehicle_pca_coordinates(spark, root, max_components=max_components)
+    coords = vehicle_pca_coordinates(spark, root)
     names = [c for c in coords.columns if c != "vin"]
     return VectorAssembler(inputCols=names, outputCol="features").transform(coords).select("vin", "features")
 
 
-def _sweep(data: DataFrame, make, k_values) -> list[tuple]:
+def _sweep(data: DataFrame, fit, k_values) -> list[tuple]:
+    """(k, model, silhouette) for each k; without more than k vehicles, model and silhouette are None."""
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="prediction", metricName="silhouette")
     n = data.count()
     rows = []
     for k in k_values:
         if k >= n:
-            break
-        model = make(k).fit(data)
+            rows.append((k, None, None))
+            continue
+        model = fit(k)
         pred = model.transform(data)
         sil = float(evaluator.evaluate(pred)) if pred.select("prediction").distinct().count() > 1 else 0.0
         rows.append((k, model, sil))
@@ -59,39 +61,49 @@ def _sweep(data: DataFrame, make, k_values) -> list[tuple]:
 def _best(rows: list[tuple]) -> int | None:
     best = None
     for k, _, sil in rows:
-        if best is None or sil > best[1]:
+        if sil is not None and (best is None or sil > best[1]):
             best = (k, sil)
     return best[0] if best else None
 
 
-def kmeans_cluster_sweep(spark: SparkSession, root: str, k_values=K_RANGE) -> DataFrame:
+def kmeans_cluster_sweep(spark: SparkSession, root: str, k_values=K_RANGE, starts: int = KMEANS_STARTS) -> DataFrame:
     """K-means for k = 2..10 on reduced options: within-cluster cost, silhouette and the best k.
 
-    The silhouette is Spark's (squared Euclidean distance); ties pick the smallest k.
+    Of `starts` fits per k, the one of lowest cost counts. The silhouette is Spark's (squared Euclidean
+    distance); ties pick the smallest k. Without more than k vehicles, cost and silhouette are NULL.
     """
     data = stable(reduced_options(spark, root))
-    rows = _sweep(data, lambda k: KMeans(k=k, seed=SEED, featuresCol="features"), k_values)
+
+    def fit(k: int):
+        fits = [KMeans(k=k, seed=SEED + start, featuresCol="features").fit(data) for start in range(starts)]
+        return min(fits, key=lambda model: model.summary.trainingCost)
+
+    rows = _sweep(data, fit, k_values)
     best = _best(rows)
-    out = [(k, float(m.summary.trainingCost), sil, k == best) for k, m, sil in rows]
+    out = [(k, float(m.summary.trainingCost) if m else None, sil, k == best) for k, m, sil in rows]
     return spark.createDataFrame(out, "k int, cost double, silhouette double, best boolean")
 
 
 def gmm_cluster_sweep(spark: SparkSession, root: str, k_values=K_RANGE) -> DataFrame:
-    """Gaussian mixtures for k = 2..10 on the leading reduced options, scored by hard-label silhouette."""
-    data = stable(reduced_options(spark, root, max_components=MIXTURE_COMPONENTS))
-    rows = _sweep(data, lambda k: GaussianMixture(k=k, seed=SEED, featuresCol="features"), k_values)
+    """Gaussian mixtures for k = 2..10 on reduced options, scored by hard-label silhouette.
+
+    Without more than k vehicles, all but k is NULL and `best` is false. A mixture needs many more vehicles
+    than components; in a small fleet all vehicles may end in one cluster, with a silhouette of 0.
+    """
+    data = stable(reduced_options(spark, root))
+    rows = _sweep(data, lambda k: GaussianMixture(k=k, seed=SEED, featuresCol="features").fit(data), k_values)
     best = _best(rows)
     out = []
     for k, m, sil in rows:
-        sizes = m.summary.clusterSizes
-        out.append((k, float(m.summary.logLikelihood), sil, k == best, [int(s) for s in sizes]))
+        likelihood, sizes = (float(m.summary.logLikelihood), [int(s) for s in m.summary.clusterSizes]) if m else (None, None)
+        out.append((k, likelihood, sil, k == best, sizes))
     return spark.createDataFrame(out, "k int, log_likelihood double, silhouette double, best boolean, sizes array<int>")
 
 
 def clustering_pipeline(option_cols: list[str], k: int = CLUSTERS) -> Pipeline:
     """Impute and scale engine power, one-hot encode build data, then k-means.
 
-    Categories unseen in training encode as all zeros.
+    Categories of a column that are unseen in training share one slot of their own.
     """
     cats = ["engine_size", "veh_type", *option_cols]
     idx = [f"{c}__i" for c in cats]
@@ -144,10 +156,11 @@ def _feature_cols() -> list[str]:
     return [c for c, _, _, _, _ in features.feature_names()]
 
 
-def replacement_forest_per_cluster(spark: SparkSession, root: str, k: int = CLUSTERS) -> DataFrame:
+def replacement_forest_per_cluster(spark: SparkSession, root: str, k: int = CLUSTERS, trees: int = 100, depth: int = 5) -> DataFrame:
     """Per vehicle cluster, two random forests predicting label_1 and label_2 from the 128 features.
 
-    Trained on training vehicles of the cluster, applied to its test vehicles.
+    Trained on training vehicles of the cluster, applied to its test vehicles. A forest has `trees` trees
+    of at most `depth` levels below the root. Without training vehicles in a cluster, p1 and p2 are NULL.
     """
     clusters = vehicle_clusters(spark, root, k)
     daily = _daily_table(spark, root).join(clusters, "vin")
@@ -162,13 +175,13 @@ def replacement_forest_per_cluster(spark: SparkSession, root: str, k: int = CLUS
         has_train = train.limit(1).count() > 0
         for label, name in (("label_1", "p1"), ("label_2", "p2")):
             if has_train:
-                rf = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=20, maxDepth=5, seed=SEED)
+                rf = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=trees, maxDepth=depth, seed=SEED)
                 model = rf.fit(train)
                 pred = model.transform(pred).select(
                     *[c for c in pred.columns], F.col("prediction").cast("int").alias(name)
                 ).drop("rawPrediction", "probability")
             else:
-                pred = pred.withColumn(name, F.lit(0))
+                pred = pred.withColumn(name, F.lit(None).cast("int"))
         pred = pred.drop("features")
         out = pred if out is None else out.unionByName(pred)
     return out
@@ -221,10 +234,11 @@ def kfold_forest_regression(spark: SparkSession, root: str, folds: int = 10) ->
     out = None
     for f in range(folds):
         train, test = data.where(F.col("fold") != f), data.where(F.col("fold") == f)
-        if train.limit(1).count() == 0:
-            continue
-        model = RandomForestRegressor(labelCol="y", featuresCol="features", numTrees=50, seed=SEED).fit(train)
-        pred = model.transform(test).select("vin", "fold", "y", F.col("prediction").alias("pred"))
+        if train.isEmpty():
+            pred = test.select("vin", "fold", "y", F.lit(None).cast("double").alias("pred"))
+        else:
+            model = RandomForestRegressor(labelCol="y", featuresCol="features", numTrees=50, seed=SEED).fit(train)
+            pred = model.transform(test).select("vin", "fold", "y", F.col("prediction").alias("pred"))
         out = pred if out is None else out.unionByName(pred)
     return out
 

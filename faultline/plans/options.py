@@ -156,7 +156,7 @@ def option_pca_variance(spark: SparkSession, root: str, share: float = VARIANCE_
     return spark.createDataFrame(rows, "component int, ratio double, cumulative double, kept int")
 
 
-def vehicle_pca_coordinates(spark: SparkSession, root: str, share: float = VARIANCE_KEPT, max_components: int | None = None) -> DataFrame:
+def vehicle_pca_coordinates(spark: SparkSession, root: str, share: float = VARIANCE_KEPT) -> DataFrame:
     """Each vehicle's centred one-hot options projected onto the kept principal components.
 
     A one-hot row is a set of column numbers, so its projection is a sum of rows of the component
@@ -167,8 +167,6 @@ def vehicle_pca_coordinates(spark: SparkSession, root: str, share: float = VARIA
     vals = np.clip(vals, 0, None)
     ratios = vals / vals.sum() if vals.sum() > 0 else vals
     k = kept_components(ratios, share)
-    if max_components:
-        k = min(k, max_components)
     basis = vecs[:, :k]
     mean = np.asarray(idx.select(F.explode("cols").alias("c")).groupBy("c").count().toPandas().set_index("c")["count"].reindex(range(len(cols)), fill_value=0), dtype=float) / n
     offset = mean @ basis

@@ -16,9 +16,6 @@ from faultline.sources.ledger import read_ledger
 # Row-id block size of the out-of-order scan: each task orders at most one block of a feed.
 ARRIVAL_BLOCK = 1 << 16
 
-# Below this estimated count a (code, month) group is counted exactly.
-EXACT_BELOW = 200
-
 
 def fault_reject_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows per (dtc, first failing check), 'ok' for rows passing every check."""
@@ -133,24 +130,15 @@ def daily_alert_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_vehicles_per_code_month(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct vehicles per code and month (HyperLogLog++), exact for small groups.
+def approx_vehicles_per_code_month(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct vehicles and alerts per code and month.
 
-    Groups whose estimate is below `EXACT_BELOW` are recounted exactly from their distinct
-    (code, month, vin) triples; those groups are small by construction.
+    Alerts are counted per vehicle first, which leaves one row per vehicle to count. That costs no more
+    than an estimate would save, so the numbers are exact at every size.
     """
     a = fault_src.alerts(spark, root).select("dtc", F.trunc("ts", "month").alias("month"), "vin")
-    approx = a.groupBy("dtc", "month").agg(
-        F.approx_count_distinct("vin", rsd).alias("_est"), F.count(F.lit(1)).alias("alerts")
-    )
-    small = approx.where(F.col("_est") < EXACT_BELOW).select("dtc", "month")
-    exact = (
-        a.join(small, ["dtc", "month"], "left_semi")
-        .groupBy("dtc", "month")
-        .agg(F.countDistinct("vin").alias("_exact"))
-    )
-    out = approx.join(exact, ["dtc", "month"], "left")
-    return out.select("dtc", "month", F.coalesce("_exact", "_est").cast("bigint").alias("vehicles"), "alerts")
+    per_vehicle = a.groupBy("dtc", "month", "vin").agg(F.count(F.lit(1)).alias("alerts"))
+    return per_vehicle.groupBy("dtc", "month").agg(F.count("vin").alias("vehicles"), F.sum("alerts").alias("alerts"))
 
 
 def vehicle_id_repair_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Invariants of the model and split jobs, and accuracy bounds of the approximate count."""
+"""Invariants of the model and split jobs, and vehicle counts per code and month."""
 
 import os
 
@@ -35,8 +35,9 @@ def test_kfold_predictions_within_training_range(spark, root):
 
 def test_kmeans_sweep_scores(spark, root):
     rows = models.kmeans_cluster_sweep(spark, root).collect()
-    assert [r.k for r in rows] == list(range(2, 2 + len(rows)))
-    assert all(-1.0 <= r.silhouette <= 1.0 and r.cost >= 0 for r in rows)
+    assert [r.k for r in rows] == list(range(2, 11))
+    vehicles = models.population_vins(spark, root).distinct().count()
+    assert all((r.silhouette is None and r.cost is None) if r.k >= vehicles else (-1.0 <= r.silhouette <= 1.0 and r.cost >= 0) for r in rows)
     assert sum(r.best for r in rows) == 1
 
 
@@ -66,7 +67,7 @@ def test_random_day_split_share():
     assert again == train
 
 
-def test_approx_vehicles_within_five_percent(spark, root):
+def test_vehicles_per_code_and_month_are_exact(spark, root):
     exact = duck(root).sql(
         after_prefix(
             """
@@ -79,5 +80,4 @@ def test_approx_vehicles_within_five_percent(spark, root):
     got = {(r.dtc, r.month.isoformat()): (r.vehicles, r.alerts) for r in quality.approx_vehicles_per_code_month(spark, root).collect()}
     assert got.keys() == want.keys()
     for k, (v, n) in want.items():
-        assert got[k][1] == n
-        assert got[k][0] == v if v < 100 else abs(got[k][0] - v) <= 0.05 * v
+        assert got[k] == (v, n)
