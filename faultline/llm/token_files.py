@@ -25,7 +25,12 @@ END_ID = 0
 SHARD_IDS = 1 << 20
 ROUNDS, LEAST_COUNT = 4, 8
 TABLE_LOG2 = 20
-CACHED_PIECES = 1 << 19
+CACHED_PIECES = 1 << 20
+
+# Letters, digits, other ASCII characters and parts of longer characters.
+KINDS = np.repeat(np.array([0, 3], np.uint8), 128)
+KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = 1
+KINDS[ord("0") : ord("9") + 1] = 2
 
 # White space that isn't ASCII: the tokenizer joins it with its neighbours, so such texts are encoded whole.
 OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -40,10 +45,11 @@ def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
 
 
 class Encoder:
-    """Token ids of texts. Pieces between blanks are encoded once and remembered.
+    """Token ids of texts. Each distinct piece is encoded once and remembered.
 
-    A text may be cut before the last blank in front of a word: the tokenizer never joins what stands on
-    either side.
+    A text may be cut before the last blank in front of a word, and where a run of letters or of digits
+    ends at another ASCII character: the tokenizer never joins what stands on either side. Texts with
+    control tokens are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -51,6 +57,10 @@ class Encoder:
         self.known: dict[int, int] = {}
         self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.irregular = np.zeros(0, bool)
+        self.closes_run = np.arange(256) < 128
+        self.controls = [control.content for control in self.tokenizer.get_added_tokens_decoder().values()]
+        for control in self.controls:
+            self.closes_run[list(control.encode()[1:])] = False
 
     def _learn(self, keys: list[int], pieces: list[str]) -> None:
         encoded = [each.ids for each in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -59,7 +69,7 @@ class Encoder:
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
         self.ids = np.append(self.ids, np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum())))
         self.lengths = np.append(self.lengths, lengths)
-        self.irregular = np.append(self.irregular, [OTHER_SPACE.search(piece) is not None for piece in pieces])
+        self.irregular = np.append(self.irregular, [OTHER_SPACE.search(piece) is not None or any(control in piece for control in self.controls) for piece in pieces])
 
     def _forget(self) -> None:
         self.known = {}
@@ -71,6 +81,10 @@ class Encoder:
         blank = IS_SPACE[data]
         begins = np.zeros(len(data) + 1, bool)
         begins[: max(0, len(data) - 1)] = blank[:-1] & ~blank[1:]
+        kind = KINDS[data]
+        begins[1 : len(data)] |= ((kind[:-1] == 1) | (kind[:-1] == 2)) & (kind[1:] != kind[:-1]) & self.closes_run[data[1:]]
+        # What follows a text's last character belongs to the next text.
+        begins[part.offsets[1:] - 1] = False
         begins[part.offsets] = True
         begins[-1] = False
         begins = np.flatnonzero(begins)
@@ -214,18 +228,17 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     kind = "array<struct<doc_id: long, offset: long, n_tokens: long, ids_crc32: long>>"
 
     @F.arrow_udf(kind)
-    def digests(doc_ids: pa.Array, symbol_offsets: pa.Array, rule_bases: pa.Array, rules: pa.Array, symbols: pa.Array) -> pa.Array:
+    def digests(doc_ids: pa.Array, token_offsets: pa.Array, rule_bases: pa.Array, rules: pa.Array, symbols: pa.Array) -> pa.Array:
         out = []
         for row in range(len(doc_ids)):
             bases = rule_bases[row].as_py()
             table = np.frombuffer(rules[row].as_buffer(), np.uint32).reshape(-1, 2)
-            all_symbols = np.frombuffer(symbols[row].as_buffer(), np.uint32)
-            offsets = symbol_offsets[row].as_py()
-            offset, found = 0, []
-            for doc_id, first, last in zip(doc_ids[row].as_py(), offsets[:-1], offsets[1:], strict=True):
-                ids = expand(all_symbols[first:last], table, bases)
-                found.append({"doc_id": doc_id, "offset": offset, "n_tokens": len(ids), "ids_crc32": zlib.crc32(ids.astype("<u4").tobytes())})
-                offset += len(ids)
+            ids = expand(np.frombuffer(symbols[row].as_buffer(), np.uint32), table, bases).astype("<u4")
+            offsets = token_offsets[row].as_py()
+            found = [
+                {"doc_id": doc_id, "offset": first, "n_tokens": last - first, "ids_crc32": zlib.crc32(ids[first:last])}
+                for doc_id, first, last in zip(doc_ids[row].as_py(), offsets[:-1], offsets[1:], strict=True)
+            ]
             out.append(found)
         return pa.array(out, pa.list_(pa.struct([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])))
 
@@ -236,5 +249,5 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     identity = F.xxhash64("doc_ids", "token_offsets").alias("shard")
     n_ids = F.element_at("token_offsets", -1)
     starts = shards.select("first_doc", last_doc.alias("last_doc"), identity, n_ids.alias("n_ids")).withColumn("before", F.sum("n_ids").over(order) - F.col("n_ids"))
-    read = shards.select(identity, F.inline(digests("doc_ids", "symbol_offsets", "rule_bases", "rules", "symbols")))
+    read = shards.select(identity, F.inline(digests("doc_ids", "token_offsets", "rule_bases", "rules", "symbols")))
     return read.join(starts.select("shard", "before").distinct(), "shard").select("doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")

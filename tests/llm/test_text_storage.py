@@ -18,6 +18,8 @@ TEXTS = [
     "it's <|endoftext|> we're 'll",
     "Grüße, 東京 🙂🙂",
     "ab " * 3000,
+    "blank lines at the end\n\n",
+    "and before a control token\n\n<|endoftext|>12ab3, it's_x",
     "plain words, and more words",
 ]
 
