@@ -9,6 +9,7 @@ Pairs never cross from one document to the next.
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 import zlib
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ END_ID = 0
 SHARD_IDS = 1 << 20
 ROUNDS, LEAST_COUNT = 4, 8
 TABLE_LOG2 = 20
-CACHED_PIECES = 1 << 20
+CACHED_PIECES, ENCODED_AT_ONCE = 1 << 20, 10_000
 
 # Letters, digits, other ASCII characters and parts of longer characters.
 KINDS = np.repeat(np.array([0, 3], np.uint8), 128)
@@ -54,26 +55,30 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[int, int] = {}
-        self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.irregular = np.zeros(0, bool)
+        self._forget()
         self.closes_run = np.arange(256) < 128
         self.controls = [control.content for control in self.tokenizer.get_added_tokens_decoder().values()]
         for control in self.controls:
             self.closes_run[list(control.encode()[1:])] = False
 
-    def _learn(self, keys: list[int], pieces: list[str]) -> None:
-        encoded = [each.ids for each in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.known.update(zip(keys, range(len(self.starts), len(self.starts) + len(keys)), strict=True))
-        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
-        self.ids = np.append(self.ids, np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum())))
-        self.lengths = np.append(self.lengths, lengths)
-        self.irregular = np.append(self.irregular, [OTHER_SPACE.search(piece) is not None or any(control in piece for control in self.controls) for piece in pieces])
-
     def _forget(self) -> None:
-        self.known = {}
-        self.ids, self.starts, self.lengths, self.irregular = self.ids[:0], self.starts[:0], self.lengths[:0], self.irregular[:0]
+        # Hashes of the known pieces in order, and for each its place in the arrays below.
+        self.known, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.irregular = np.zeros(0, bool)
+
+    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
+        ids, lengths = [self.ids], [self.lengths]
+        for first in range(0, len(pieces), ENCODED_AT_ONCE):
+            encoded = [each.ids for each in self.tokenizer.encode_batch_fast(pieces[first : first + ENCODED_AT_ONCE], add_special_tokens=False)]
+            ids.append(np.fromiter(itertools.chain.from_iterable(encoded), np.uint32))
+            lengths.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.irregular = np.append(self.irregular, [OTHER_SPACE.search(piece) is not None or any(control in piece for control in self.controls) for piece in pieces])
+        known = np.append(self.known, keys)
+        order = np.argsort(known, kind="stable")
+        self.known, self.places = known[order], np.append(self.places, np.arange(len(self.known), len(known)))[order]
 
     def encode(self, part: Texts) -> list[np.ndarray]:
         """The ids of each text, each followed by END_ID."""
@@ -89,16 +94,16 @@ class Encoder:
         begins[-1] = False
         begins = np.flatnonzero(begins)
         keys, first, piece = np.unique(part.span_hashes(begins, np.append(begins[1:], len(data))), return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
+        new = np.flatnonzero(np.searchsorted(self.known, keys) == np.searchsorted(self.known, keys, "right"))
         if len(self.known) + len(new) > CACHED_PIECES:
             self._forget()
-            new = range(len(keys))
+            new = np.arange(len(keys))
         ends = np.append(begins[1:], len(data))
         raw = data.tobytes()
-        if new:
-            self._learn([keys[i] for i in new], [raw[begins[first[i]] : ends[first[i]]].decode() for i in new])
-        place = np.fromiter((self.known[key] for key in keys), np.int64, len(keys))[piece]
+        if len(new):
+            spans = zip(begins[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
+            self._learn(keys[new], [raw[begin:end].decode() for begin, end in spans])
+        place = self.places[np.searchsorted(self.known, keys)][piece]
         lengths = self.lengths[place]
         ids = _gather(self.ids, self.starts[place], lengths)
         piece_offsets = np.searchsorted(begins, part.offsets)
@@ -204,7 +209,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, shard_ids: int = SH
 
         for batch in batches:
             ids = batch["doc_id"].to_pylist()
-            for part in texts(batch["text"], 8 << 20):
+            for part in texts(batch["text"], 2 << 20):
                 for i, own in enumerate(encoder.encode(part)):
                     doc_ids.append(ids[part.first_row + i])
                     tokens.append(own)
