@@ -53,7 +53,7 @@ def checkpoint_base(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return (sc.getCheckpointDir() or conf_dir).rstrip("/")
-    if sc.master.startswith("local"):
+    if sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="faultline-ckpt-"))
         return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
