@@ -64,6 +64,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_base(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str, *by: str) -> DataFrame:
+    """`df` written to a new folder that all executors share, in folders by the columns `by`, and read again.
+
+    Unlike a checkpoint the table is compressed by column, so later steps read only what they need.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.partitionBy(*by).option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def stable(df: DataFrame) -> DataFrame:
     """Cut lineage before a DataFrame is reused many times (model sweeps, per-cluster loops).
 
