@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import decontamination, mixing, near_duplicates, quality_classifier, quality_rules, repeated_passages, sharding, token_files, warc
+from faultline.llm import decontamination, exact_duplicates, mixing, near_duplicates, quality_classifier, quality_rules, ranked_search, repeated_passages, sharding, token_files, warc
 from faultline.session import scratch_dir, stable
 
 
@@ -77,3 +77,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
     scores = quality_classifier.quality_scores(read(spark, root, "documents"), read(spark, root, "labels").where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the copy of its text that stays."""
+    return exact_duplicates.exact_duplicates(read(spark, root, "documents"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.best_documents(read(spark, root, "documents"), read(spark, root, "benchmark"))
