@@ -55,9 +55,9 @@ def fold_events(events: DataFrame) -> DataFrame:
 def render(messages: DataFrame) -> DataFrame:
     """One row per conversation: conv_id, formatted, and spans, an array with one entry per message.
 
-    `messages` has conv_id, turn, role and text. A span tells where the message's escaped text lies in
-    `formatted` (start, and end exclusive, in characters) and whether it counts for the loss, as only the
-    assistant's texts do. Null roles become `unknown`, null texts are empty; messages that share a turn
+    `messages` has conv_id, turn, role and text. A span tells where the message (head) and its escaped text lie
+    in `formatted` (start, and end exclusive, in characters) and whether the text counts for the loss, as only
+    the assistant's texts do. Null roles become `unknown`, null texts are empty; messages that share a turn
     stand in the order of role and text. Messages are rendered before those of a conversation meet.
     """
     role = F.coalesce("role", F.lit("unknown"))
@@ -68,12 +68,12 @@ def render(messages: DataFrame) -> DataFrame:
     pieces = pieces.select("conv_id", "turn", "loss", F.length("head").alias("before"), F.length("body").alias("inside"), F.concat("head", "body", "tail").alias("piece"))
     so_far = Window.partitionBy("conv_id").orderBy("turn", "piece").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     start = F.sum(F.length("piece")).over(so_far) - F.length("piece") + F.col("before")
-    ordered = F.array_sort(F.collect_list(F.struct("start", "inside", "loss", "piece")))
+    ordered = F.array_sort(F.collect_list(F.struct("start", "before", "inside", "loss", "piece")))
     whole = pieces.withColumn("start", start).groupBy("conv_id").agg(ordered.alias("pieces"))
     return whole.select(
         "conv_id",
         F.array_join(F.col("pieces.piece"), "").alias("formatted"),
-        F.transform("pieces", lambda p: F.struct(p["start"].alias("start"), (p["start"] + p["inside"]).alias("end"), p["loss"].alias("loss"))).alias("spans"),
+        F.transform("pieces", lambda p: F.struct((p["start"] - p["before"]).alias("head"), p["start"].alias("start"), (p["start"] + p["inside"]).alias("end"), p["loss"].alias("loss"))).alias("spans"),
     )
 
 
@@ -93,11 +93,13 @@ def transcript_digests(transcripts: DataFrame) -> DataFrame:
     """What a consumer reads from rendered conversations, as counts and digests.
 
     Per conversation: conv_id, n_turns, turns_sha256 over role, newline, text, newline of every message,
-    loss_chars and loss_sha256 of the texts under the loss mask, and formatted_chars.
+    loss_chars and loss_sha256 of what the loss mask cuts out of `formatted`, and formatted_chars.
     """
     read = transcripts.withColumn("messages", read_messages(F.col("formatted")))
-    learned = F.expr("transform(filter(arrays_zip(messages, spans), m -> m.spans.loss), m -> m.messages.text)")
-    read = read.withColumn("learned", F.array_join(learned, ""))
+    # Each cut is made within its message: from the start of a long transcript it would take quadratic time.
+    masked = F.filter(F.arrays_zip(F.split("formatted", END).alias("piece"), F.col("spans").alias("span")), lambda m: m["span"]["loss"])
+    cut = lambda m: F.substr(m["piece"], (m["span"]["start"] - m["span"]["head"] + 1).cast("int"), (m["span"]["end"] - m["span"]["start"]).cast("int"))
+    read = read.withColumn("learned", F.array_join(F.transform(masked, lambda m: unescape(cut(m))), ""))
     turns = F.array_join(F.transform("messages", lambda m: F.concat(m["role"], F.lit("\n"), m["text"], F.lit("\n"))), "")
     return read.select(
         "conv_id",
