@@ -1,25 +1 @@
 """Column expressions shared by the jobs: missing markers, parsing, vehicle ids and hashing."""
-
-from faultline.functions.text import missing, present, parse_decimal, parse_amount, blank_to_null
-from faultline.functions.times import parse_fault_time, parse_claim_date, parse_service_date, days_before
-from faultline.functions.vin import vin_norm, vin_valid, vin_repaired, vin_key
-from faultline.functions.hashing import md5_order, md5_fold, crc_unit
-
-__all__ = [
-    "missing",
-    "present",
-    "parse_decimal",
-    "parse_amount",
-    "blank_to_null",
-    "parse_fault_time",
-    "parse_claim_date",
-    "parse_service_date",
-    "days_before",
-    "vin_norm",
-    "vin_valid",
-    "vin_repaired",
-    "vin_key",
-    "md5_order",
-    "md5_fold",
-    "crc_unit",
-]

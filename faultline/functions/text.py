@@ -19,11 +19,6 @@ def missing(c) -> Column:
     return c.isNull() | c.isin(MISSING_TEXTS)
 
 
-def present(c) -> Column:
-    """Negation of `missing`, never NULL."""
-    return ~missing(c)
-
-
 def blank_to_null(c) -> Column:
     """NULL for NULL or '' text, the text unchanged otherwise."""
     c = _col(c)

@@ -78,8 +78,12 @@ def window_alert_features_expanding(spark: SparkSession, root: str) -> DataFrame
 def lookback_alert_summary(
     spark: SparkSession, root: str, lo: str = "2021-12-01 00:00:00", hi: str = "2021-12-16 00:00:00"
 ) -> DataFrame:
-    """Per vehicle and code, alert features of one given time window (lo, hi)."""
-    return lookback_summary(paired_alerts(spark, root), lo, hi)
+    """Per vehicle and code, alert features of one given time window (lo, hi).
+
+    Only alerts inside the window are paired: a next alert that counts lies in it, too.
+    """
+    inside = fault_src.alerts(spark, root).where((F.col("ts") > F.to_timestamp(F.lit(lo))) & (F.col("ts") < F.to_timestamp(F.lit(hi))))
+    return lookback_summary(pair_next(inside), lo, hi)
 
 
 def feature_names() -> list[tuple[str, str, int, str, str]]:
