@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultline.constants import ACTIVE, INTERMITTENT
+from faultline.constants import ACTIVE, INTERMITTENT, REFERENCE_DATE_TEXT
+from faultline.plans import features
 from faultline.sources import claims as claim_src
 from faultline.sources import faults as fault_src
 from faultline.sources import vehicles as vehicle_src
@@ -67,3 +68,27 @@ def build_option_failure_risk(spark: SparkSession, root: str) -> DataFrame:
         return F.try_divide(F.col(name) / F.col("vehicles"), F.sum(name).over(fleet) / F.sum("vehicles").over(fleet)).alias(alias)
 
     return counts.select("*", lift("alerting", "alert_lift"), lift("replaced", "replaced_lift"))
+
+
+def part_survival(spark: SparkSession, root: str) -> DataFrame:
+    """How long parts last: per claim type, origin and age, the share of parts still in use after it.
+
+    Every vehicle in service has one factory part per claim type, fitted on its in-service date. A replacement
+    ends the part in use and fits a new one; several on one day count as one. Parts still in use on the reference
+    date count as at risk up to their age then (Kaplan-Meier). Parts are counted by age before ages are ordered.
+    """
+    last = F.lit(REFERENCE_DATE_TEXT).cast("date")
+    claims = claim_src.raw_claims(spark, root)
+    vehicles = features.service_days(spark, root).where(F.col("ins_date") <= last).select("vin", "ins_date")
+    factory = vehicles.crossJoin(F.broadcast(claims.select("claim_type").distinct())).select("vin", "claim_type", F.col("ins_date").alias("fitted"), F.lit("factory").alias("origin"))
+    dates = claim_src.replacements(claims).select("vin", "claim_type", "reg_date").distinct()
+    later = dates.join(vehicles, "vin").where((F.col("reg_date") > F.col("ins_date")) & (F.col("reg_date") <= last))
+    parts = factory.union(later.select("vin", "claim_type", "reg_date", F.lit("replacement")))
+
+    ended = F.lead("fitted").over(Window.partitionBy("vin", "claim_type").orderBy("fitted"))
+    ages = parts.withColumn("ended", ended).groupBy("claim_type", "origin", F.date_diff(F.coalesce("ended", last), "fitted").alias("age"))
+    ages = ages.agg(F.count("*").alias("parts"), F.count("ended").alias("replaced"))
+    group = Window.partitionBy("claim_type", "origin")
+    at_risk = ages.withColumn("at_risk", F.sum("parts").over(group.orderBy(F.desc("age")))).where("replaced > 0")
+    survival = F.product(1 - F.col("replaced") / F.col("at_risk")).over(group.orderBy("age"))
+    return at_risk.select("claim_type", "origin", "age", "at_risk", "replaced", survival.alias("survival"))
