@@ -1,4 +1,4 @@
-"""Which alerts and which builds go along with part replacements."""
+"""Which alerts, fault sequences and builds go along with part replacements."""
 
 from __future__ import annotations
 
@@ -92,3 +92,53 @@ def part_survival(spark: SparkSession, root: str) -> DataFrame:
     at_risk = ages.withColumn("at_risk", F.sum("parts").over(group.orderBy(F.desc("age")))).where("replaced > 0")
     survival = F.product(1 - F.col("replaced") / F.col("at_risk")).over(group.orderBy("age"))
     return at_risk.select("claim_type", "origin", "age", "at_risk", "replaced", survival.alias("survival"))
+
+
+def fault_sequences_before_replacement(spark: SparkSession, root: str, days: int = 30, share: float = 0.01) -> DataFrame:
+    """Orders in which fault codes first appear in an episode, and how often a part replacement follows.
+
+    An episode is a run of a vehicle's active alerts, each at most 24 hours after the one before. It holds a
+    sequence if the first alerts of its codes have strictly rising times, and is followed if a replacement is
+    registered 1 to `days` days after its last alert. Sequences held by less than `share` of the episodes are
+    left out. lift compares the followed share with that of all episodes, NULL if no episode is followed.
+
+    Alerts of one day are never more than 24 hours apart, so an episode can only end between days: alerts are
+    counted down to days and codes first, which keeps vehicles with very many alerts cheap.
+    """
+    alerts = fault_src.alerts(spark, root).where(F.col("status") == ACTIVE)
+    daily = alerts.groupBy("vin", F.unix_date(F.to_date("ts")).alias("day"), "dtc").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    by_day = Window.partitionBy("vin").orderBy("day")
+    earlier = F.max("last").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+    day_start = F.min("first").over(by_day.rangeBetween(0, 0))
+    begins = earlier.isNull() | (day_start > earlier + F.expr("INTERVAL 24 HOURS"))
+    marked = daily.withColumn("begins", F.when(begins, F.col("day"))).withColumn("episode", F.max("begins").over(by_day))
+
+    firsts = marked.groupBy("vin", "episode", "dtc").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    place = F.dense_rank().over(Window.partitionBy("vin", "episode").orderBy("first"))
+    episodes = firsts.withColumn("place", place).groupBy("vin", "episode").agg(
+        F.sort_array(F.collect_list(F.struct("place", "dtc"))).alias("faults"), F.to_date(F.max("last")).alias("day")
+    )
+    replaced = claim_src.replacements(claim_src.raw_claims(spark, root)).select("vin", "reg_date").distinct()
+    before = replaced.select("vin", F.explode(F.sequence(F.date_sub("reg_date", days), F.date_sub("reg_date", 1))).alias("day"))
+    marks = before.distinct().withColumn("_followed", F.lit(1))
+    # Equal episodes are counted before their sequences are listed.
+    patterns = episodes.join(marks, ["vin", "day"], "left").groupBy("faults").agg(
+        F.count(F.lit(1)).alias("episodes"), F.count("_followed").alias("followed")
+    )
+
+    none = F.expr("array(named_struct('place', 0, 'codes', cast(array() AS array<string>)))")
+
+    def extend(held: Column, fault: Column) -> Column:
+        open_ones = F.filter(held, lambda s: s["place"] < fault["place"])
+        return F.concat(held, F.transform(open_ones, lambda s: F.struct(fault["place"].alias("place"), F.concat(s["codes"], F.array(fault["dtc"])).alias("codes"))))
+
+    held = patterns.select(F.explode(F.aggregate("faults", none, extend)["codes"]).alias("listed"), "episodes", "followed")
+    counts = held.groupBy("listed").agg(F.sum("episodes").alias("episodes"), F.sum("followed").alias("followed"))
+    # Every episode holds the empty sequence, whose counts are thus those of all episodes. The eight feeds
+    # limit the number of sequences, whatever the number of alerts.
+    everything = Window.partitionBy()
+    counts = counts.withColumn("all_episodes", F.max("episodes").over(everything)).withColumn("all_followed", F.max("followed").over(everything))
+    lift = F.try_divide(F.col("followed") / F.col("episodes"), F.col("all_followed") / F.col("all_episodes"))
+    return counts.where((F.size("listed") > 0) & (F.col("episodes") >= F.lit(share) * F.col("all_episodes"))).select(
+        F.array_join("listed", ">").alias("sequence"), F.size("listed").alias("codes"), "episodes", "followed", lift.alias("lift")
+    )

@@ -3,11 +3,13 @@ daily alert volume and approximate fleet-wide trends."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline.constants import ACTIVE
+from faultline.functions.text import missing
 from faultline.functions.vin import vin_key, vin_norm, vin_repaired, vin_valid
+from faultline.operators.near_texts import near_pairs
 from faultline.sources import claims as claim_src
 from faultline.sources import faults as fault_src
 from faultline.sources import vehicles as vehicle_src
@@ -153,3 +155,33 @@ def vehicle_id_repair_rollup(spark: SparkSession, root: str) -> DataFrame:
     )
     return g.select(F.col("_rep").alias("vin"), "dtc", "alerts", "active", "raw_ids")
 
+
+
+def vehicle_id_matching(spark: SparkSession, root: str, max_distance: int = 2) -> DataFrame:
+    """The vehicle meant by each id in alerts and claims that the population lacks.
+
+    Ids are compared without spaces at either end and without regard to the case of a-z. distance is the
+    smallest number of edits to any population id, NULL above `max_distance`; vin is given only if a single
+    vehicle is that close. alerts and claims tell how many rows a repair would save.
+    """
+    letters = "abcdefghijklmnopqrstuvwxyz"
+
+    def compared(c: str) -> Column:
+        return F.translate(F.trim(F.col(c)), letters, letters.upper()).alias("text")
+
+    known = vehicle_src.raw_vehicles(spark, root).select("vin").distinct()
+    alerts = fault_src.raw_faults(spark, root).where(~missing("vin")).groupBy("vin").agg(F.count(F.lit(1)).alias("alerts"))
+    claims = claim_src.raw_claims(spark, root).where(~missing("vin")).groupBy("vin").agg(F.countDistinct("claim_job_id").alias("claims"))
+    unknown = alerts.join(claims, "vin", "full_outer").join(known, "vin", "left_anti")
+
+    pairs = near_pairs(unknown.select(F.col("vin").alias("id"), compared("vin")), known.select(F.col("vin").alias("id"), compared("vin")), max_distance)
+    by_distance = pairs.groupBy("left_id", "distance").agg(F.count(F.lit(1)).alias("candidates"), F.min("right_id").alias("match"))
+    closest = by_distance.groupBy(F.col("left_id").alias("vin")).agg(F.min(F.struct("distance", "candidates", "match")).alias("best"))
+    return unknown.join(closest, "vin", "left").select(
+        F.col("vin").alias("raw_vin"),
+        F.when(F.col("best.candidates") == 1, F.col("best.match")).alias("vin"),
+        F.col("best.distance").alias("distance"),
+        F.coalesce("best.candidates", F.lit(0)).cast("bigint").alias("candidates"),
+        F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts"),
+        F.coalesce("claims", F.lit(0)).cast("bigint").alias("claims"),
+    )
