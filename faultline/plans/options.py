@@ -134,9 +134,12 @@ def option_group_size_histogram(spark: SparkSession, root: str, threshold: float
     )
 
 
-def _spectrum(spark: SparkSession, root: str):
+def option_components(spark: SparkSession, root: str) -> tuple[DataFrame, np.ndarray, np.ndarray, np.ndarray]:
+    """One-hot options of each vehicle, the variance along each principal component, the components, the column means."""
     idx, cols, n = _onehot(spark, root)
-    return idx, cols, n, covariance(idx, len(cols))
+    gram = gramian(idx, len(cols))
+    variances, components = top_eigenvectors(covariance(gram, n), len(cols))
+    return idx, np.clip(variances, 0.0, None), components, np.diag(gram) / max(n, 1)
 
 
 def kept_components(ratios: np.ndarray, share: float = VARIANCE_KEPT) -> int:
@@ -147,8 +150,7 @@ def kept_components(ratios: np.ndarray, share: float = VARIANCE_KEPT) -> int:
 
 def option_pca_variance(spark: SparkSession, root: str, share: float = VARIANCE_KEPT) -> DataFrame:
     """Explained variance ratio per principal component of the one-hot options, up to 95 %."""
-    _, _, _, cov = _spectrum(spark, root)
-    vals = descending_eigenvalues(cov)
+    _, vals, _, _ = option_components(spark, root)
     ratios = vals / vals.sum() if vals.sum() > 0 else vals
     k = kept_components(ratios, share)
     cum = np.cumsum(ratios)
@@ -162,19 +164,19 @@ def vehicle_pca_coordinates(spark: SparkSession, root: str, share: float = VARIA
     A one-hot row is a set of column numbers, so its projection is a sum of rows of the component
     matrix, computed per partition with numpy; the matrix (columns x components) is broadcast.
     """
-    idx, cols, n, cov = _spectrum(spark, root)
-    vals, vecs = top_eigenvectors(cov, len(cols))
-    vals = np.clip(vals, 0, None)
+    idx, vals, components, mean = option_components(spark, root)
     ratios = vals / vals.sum() if vals.sum() > 0 else vals
-    k = kept_components(ratios, share)
-    basis = vecs[:, :k]
-    mean = np.asarray(idx.select(F.explode("cols").alias("c")).groupBy("c").count().toPandas().set_index("c")["count"].reindex(range(len(cols)), fill_value=0), dtype=float) / n
-    offset = mean @ basis
-    bc = spark.sparkContext.broadcast((basis, offset))
+    return project(idx, components[:, : kept_components(ratios, share)], mean)
+
+
+def project(indices: DataFrame, basis: np.ndarray, mean: np.ndarray) -> DataFrame:
+    """(vin, pca_1, pca_2, ...): centred one-hot rows projected onto the columns of `basis`."""
+    k = basis.shape[1]
+    bc = indices.sparkSession.sparkContext.broadcast((basis, mean @ basis))
     names = [f"pca_{j + 1}" for j in range(k)]
     schema = "vin string, " + ", ".join(f"{c} double" for c in names)
 
-    def project(batches):
+    def coordinates(batches):
         b, off = bc.value
         for pdf in batches:
             coords = np.stack([b[np.asarray(c, dtype=np.int64)].sum(axis=0) - off for c in pdf["cols"]]) if len(pdf) else np.zeros((0, k))
@@ -182,7 +184,7 @@ def vehicle_pca_coordinates(spark: SparkSession, root: str, share: float = VARIA
             out.insert(0, "vin", pdf["vin"].to_numpy())
             yield out
 
-    return idx.mapInPandas(project, schema)
+    return indices.mapInPandas(coordinates, schema)
 
 
 def option_svd_spectrum(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
