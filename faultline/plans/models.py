@@ -8,7 +8,7 @@ is checkpointed first so that each fit rereads it instead of recomputing its lin
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -156,6 +156,14 @@ def _feature_cols() -> list[str]:
     return [c for c, _, _, _, _ in features.feature_names()]
 
 
+def _fit_forest(forest: RandomForestClassifier, train: DataFrame) -> RandomForestClassificationModel:
+    """The fitted forest without its training summary.
+
+    The summary refers to the session, which can't be sent to tasks once any query in it was observed.
+    """
+    return forest.fit(train).copy()
+
+
 def replacement_forest_per_cluster(spark: SparkSession, root: str, k: int = CLUSTERS, trees: int = 100, depth: int = 5) -> DataFrame:
     """Per vehicle cluster, two random forests predicting label_1 and label_2 from the 128 features.
 
@@ -176,7 +184,7 @@ def replacement_forest_per_cluster(spark: SparkSession, root: str, k: int = CLUS
         for label, name in (("label_1", "p1"), ("label_2", "p2")):
             if has_train:
                 rf = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=trees, maxDepth=depth, seed=SEED)
-                model = rf.fit(train)
+                model = _fit_forest(rf, train)
                 pred = model.transform(pred).select(
                     *[c for c in pred.columns], F.col("prediction").cast("int").alias(name)
                 ).drop("rawPrediction", "probability")
@@ -210,7 +218,7 @@ def replacement_forest(spark: SparkSession, root: str) -> DataFrame:
         "vin", "calendar_day", "side", "label", "features"
     ))
     rf = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=100, maxDepth=2, seed=SEED)
-    model = rf.fit(data.where("side = 'train'"))
+    model = _fit_forest(rf, data.where("side = 'train'"))
     pred = model.transform(data.where("side = 'test'"))
     return pred.select(
         "vin",

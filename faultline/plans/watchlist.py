@@ -11,7 +11,6 @@ import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,7 +81,7 @@ def replacement_probabilities(histories: DataFrame) -> DataFrame:
 
     The model is a logistic regression, whose mean probability equals the share of replacements it learned from.
     """
-    table = stable(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(histories).select("as_of", "vin", "back", "served", "replaced", "features"))
+    table = stable(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(histories).select("as_of", "vin", "back", "served", "replaced", *FEATURES, "features"))
     learner = LogisticRegression(labelCol="replaced", featuresCol="features", regParam=0.01, maxIter=50)
     forecasts = None
     for (as_of,) in table.select("as_of").distinct().orderBy("as_of").collect():
@@ -90,8 +89,9 @@ def replacement_probabilities(histories: DataFrame) -> DataFrame:
         lessons, now = part.where("back > 0 AND served"), part.where("back = 0")
         outcomes = [row.replaced for row in lessons.select("replaced").distinct().collect()]
         if len(outcomes) == 2:
-            now = learner.fit(lessons).transform(now)
-            prob = F.round(F.get(vector_to_array("probability"), F.lit(1)), PROB_DIGITS)
+            model = learner.fit(lessons)
+            terms = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)]
+            prob = F.round(1 / (1 + F.exp(-sum(terms, F.lit(float(model.intercept))))), PROB_DIGITS)
         else:
             prob = F.lit(float(outcomes[0]) if outcomes else 0.0)
         scored = now.select("as_of", "vin", "served", "replaced", prob.alias("prob"))

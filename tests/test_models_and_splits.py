@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from faultline.plans import models, quality, splits
@@ -17,6 +18,10 @@ def root():
 
 
 def test_replacement_forest_beats_majority(spark, root):
+    # Forests also work in a session in which some query was observed.
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
     rows = models.replacement_forest(spark, root).collect()
     assert rows
     assert all(r.pred in (0, 1) and 0.0 <= r.prob <= 1.0 for r in rows)
