@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from faultline.constants import MAX_CALENDAR_DAYS, SPLIT_SEED
 from faultline.functions.hashing import md5_order
 from faultline.functions.vin import vin_valid
-from faultline.operators.calendar import calendar_grid
+from faultline.operators.calendar import calendar_grid, each_day
 from faultline.plans import features
 from faultline.session import scratch_dir, stable
 from faultline.sources import vehicles as vehicle_src
@@ -146,8 +146,7 @@ def feature_day_bound_check(spark: SparkSession, root: str) -> DataFrame:
     The written rows are stood in for by the ledger: days 0..total_rows of every ledger row.
     """
     led = read_ledger(spark, root).where(F.col("total_rows") >= 0)
-    rows = led.select("vin", F.explode(F.sequence(F.lit(0), F.col("total_rows"))).alias("calendar_day"))
-    return bound_check(rows, _service(spark, root))
+    return bound_check(each_day(led, F.col("total_rows")).select("vin", "calendar_day"), _service(spark, root))
 
 
 def resume_feature_build(

@@ -2,7 +2,10 @@
 
 import re
 
-from faultline.plans import splits
+from pyspark.sql import functions as F
+
+from faultline.operators.calendar import each_day
+from faultline.plans import ledger, splits
 
 
 def broadcast_days(df) -> bool:
@@ -21,3 +24,11 @@ def broadcast_days(df) -> bool:
 
 def test_positional_split_broadcasts_no_days(spark, sf0001):
     assert not broadcast_days(splits.positional_day_split(spark, sf0001))
+
+
+def test_bound_check_broadcasts_no_days(spark):
+    vins = spark.range(50).select(F.col("id").cast("string").alias("vin"), F.lit(2000).alias("total_rows"))
+    service = spark.range(100_000).select(F.col("id").cast("string").alias("vin"), F.lit("2019-01-01").cast("date").alias("ins_date"))
+    kept = ledger.bound_check(each_day(vins, F.col("total_rows")), service)
+    assert not broadcast_days(kept)
+    assert kept.count() == 50 * 1096
