@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from faultline.operators.calendar import each_day
 from faultline.plans import ledger, splits
+from faultline.plans.features import vehicle_calendar_grid
 
 
 def broadcast_days(df) -> bool:
@@ -32,3 +33,9 @@ def test_bound_check_broadcasts_no_days(spark):
     kept = ledger.bound_check(each_day(vins, F.col("total_rows")), service)
     assert not broadcast_days(kept)
     assert kept.count() == 50 * 1096
+
+
+def test_days_are_made_in_many_tasks(spark, sf0001):
+    days = vehicle_calendar_grid(spark, sf0001)
+    tasks = days.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > 1
