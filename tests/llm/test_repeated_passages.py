@@ -83,6 +83,15 @@ def test_common_phrases_of_earlier_documents_hide_no_passage(spark):
     assert _found(spark, rows) == {(100, 70, 129), (101, 0, 59)}
 
 
+def test_common_phrases_of_earlier_documents_hide_no_changed_passage(spark):
+    rng = random.Random(5)
+    passage = _words(rng, 60)
+    # Every phrase that the last two documents share stands in earlier ones, too, in parts too short to count.
+    rows = {start: _words(rng, 50) + passage[start : start + 30] + _words(rng, 50) for start in range(0, 31, 3)}
+    rows |= {100: _words(rng, 70) + passage, 101: passage[:30] + ["changed"] + passage[31:] + _words(rng, 70)}
+    assert _found(spark, rows) == {(100, 70, 129), (101, 0, 59)}
+
+
 def test_every_copy_in_a_text_is_found(spark):
     rng = random.Random(3)
     passage = _words(rng, 60)
