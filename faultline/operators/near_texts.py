@@ -29,7 +29,8 @@ def near_pairs(left: DataFrame, right: DataFrame, distance: int = 2) -> DataFram
     """(left_id, right_id, distance) of all pairs at most `distance` edits apart.
 
     Both sides have columns `id`, unique, and `text`. Left texts that are too long for any match are not
-    expanded, so stray long texts on that side do no harm.
+    expanded, so stray long texts on that side do no harm. Spark expects no more keys than texts, though an id of
+    17 characters has 154, so the hint keeps it from broadcasting them.
     """
     longest = right.agg(F.max(F.length("text")).alias("longest"))
     fitting = left.crossJoin(F.broadcast(longest)).where(F.length("text") <= F.col("longest") + distance)
@@ -37,6 +38,6 @@ def near_pairs(left: DataFrame, right: DataFrame, distance: int = 2) -> DataFram
     def keyed(side: DataFrame, name: str) -> DataFrame:
         return side.select(F.col("id").alias(f"{name}_id"), F.col("text").alias(f"{name}_text"), F.explode(deletions(F.col("text"), distance)).alias("key")).withColumn("key", F.xxhash64("key"))
 
-    met = keyed(fitting, "left").join(keyed(right, "right"), "key")
+    met = keyed(fitting, "left").join(keyed(right, "right").hint("merge"), "key")
     compared = met.withColumn("distance", F.levenshtein("left_text", "right_text", distance)).where("distance >= 0")
     return compared.select("left_id", "right_id", "distance").distinct()

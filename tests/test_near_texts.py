@@ -3,6 +3,7 @@
 import random
 
 from faultline.operators.near_texts import near_pairs
+from tests.test_vehicle_days import broadcast_days
 
 
 def edits(a: str, b: str) -> int:
@@ -30,3 +31,8 @@ def test_no_texts(spark):
     some = spark.createDataFrame([(1, "A"), (2, None)], "id int, text string")
     assert near_pairs(some, some.limit(0)).isEmpty()
     assert near_pairs(some.limit(0), some).isEmpty()
+
+
+def test_keys_are_not_broadcast(spark):
+    texts = spark.range(1000).selectExpr("id", "lpad(id, 17, 'A') AS text")
+    assert not broadcast_days(near_pairs(texts, texts))
