@@ -7,6 +7,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from faultline.plans import models, quality, splits
+from faultline.plans.dormant import _standardised
 from faultline.plans.reference_sql import after_prefix
 from tests.compare import duck
 from tests.conftest import data_root
@@ -86,3 +87,10 @@ def test_vehicles_per_code_and_month_are_exact(spark, root):
     assert got.keys() == want.keys()
     for k, (v, n) in want.items():
         assert got[k] == (v, n)
+
+
+def test_standardising_does_not_move_the_rows(spark):
+    rows = spark.range(2_000_000).select("id", (F.col("id") % 2).alias("cluster"), F.col("id").cast("double").alias("x"))
+    scaled = _standardised(rows, ["x"], ["cluster"])
+    assert "Exchange hashpartitioning" not in scaled._jdf.queryExecution().executedPlan().toString()
+    assert abs(scaled.agg(F.avg("x")).first()[0]) < 1e-9
