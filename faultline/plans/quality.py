@@ -10,6 +10,7 @@ from faultline.constants import ACTIVE
 from faultline.functions.text import missing
 from faultline.functions.vin import vin_key, vin_norm, vin_repaired, vin_valid
 from faultline.operators.near_texts import near_pairs
+from faultline.session import stored
 from faultline.sources import claims as claim_src
 from faultline.sources import faults as fault_src
 from faultline.sources import vehicles as vehicle_src
@@ -31,11 +32,15 @@ def fault_reject_summary(spark: SparkSession, root: str) -> DataFrame:
 def fault_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Row contents that occur more than once in the fault feeds, with their number of copies.
 
-    Partial aggregation collapses copies inside each task before the shuffle, so a row repeated
+    Nearly all rows occur once. So the rows' hashes are counted first, and only rows whose hash repeats are
+    compared whole. Partial aggregation collapses copies inside each task before the shuffle, so a row repeated
     very often costs no more than one repeated twice.
     """
     raw = fault_src.raw_faults(spark, root)
-    g = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    content = F.xxhash64(*raw.columns).alias("content")
+    repeated = stored(raw.select(content).groupBy("content").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("content"), "repeated-rows")
+    likely = raw.select("*", content).join(repeated, "content", "left_semi")
+    g = likely.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
     return g.where(F.col("copies") > 1).select("dtc", "row_id", "vin", "fault_date_time", "copies")
 
 

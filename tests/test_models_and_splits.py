@@ -94,3 +94,13 @@ def test_standardising_does_not_move_the_rows(spark):
     scaled = _standardised(rows, ["x"], ["cluster"])
     assert "Exchange hashpartitioning" not in scaled._jdf.queryExecution().executedPlan().toString()
     assert abs(scaled.agg(F.avg("x")).first()[0]) < 1e-9
+
+
+def test_only_rows_with_a_repeated_hash_are_compared_whole(spark, tmp_path):
+    schema = "dtc string, row_id bigint, message_id string, vin string, fault_date_time string, fault_status string, road_speed_mph string"
+    # Rows made up for the test. The last two have the same hash, since it passes over nulls, but differ.
+    rows = [("38", 1, "m", "A", None, "Y", "0")] * 3 + [("38", 2, "m", "A", None, "Y", "0"), ("77", 3, "x", None, "t", "Y", "0"), ("77", 3, None, "x", "t", "Y", "0")]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/fault_events.parquet")
+    report = quality.fault_duplicate_report(spark, str(tmp_path))
+    assert [tuple(row) for row in report.collect()] == [("38", 1, "A", None, 3)]
+    assert "LeftSemi" in report._jdf.queryExecution().executedPlan().toString()
