@@ -1,11 +1,13 @@
 """Option jobs without a SQL statement, checked against direct numpy computations on small tables."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
 
+from faultline.operators.pairwise import equal_counts
 from faultline.plans import dormant, options
 from tests.compare import duck
 from tests.conftest import data_root
@@ -122,3 +124,13 @@ def test_density_sweep_equals_direct(spark, root):
         border = ~core & (near & core[None, :]).any(axis=1)
         noise = int((~core & ~border).sum())
         assert (got[eps].clusters, got[eps].noise) == (c, noise), eps
+
+
+def test_option_counts_need_little_memory():
+    codes = np.random.default_rng(1).integers(0, 50, (512, 600), dtype=np.int32)
+    tracemalloc.start()
+    counts = equal_counts(codes, codes[:100])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (counts == [[(a == b).sum() for b in codes[:100]] for a in codes]).all()
+    assert peak < 20e6  # all options at once take 75 MB
